@@ -30,6 +30,17 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def fold_case(col: Column | str) -> Column:
+    """Lower-case with Unicode simple case mapping.
+
+    Java's ``lower`` applies the two special-casing rules: dotted capital I
+    becomes ``i`` plus a combining dot, and a word-final capital sigma
+    becomes the final form. Simple mapping gives ``i`` and ``σ`` in both
+    cases, so those letters are mapped first.
+    """
+    return F.lower(F.translate(_c(col), "\u0130\u03a3", "i\u03c3"))
+
+
 def strip_unicode_spaces(col: Column | str) -> Column:
     """Remove Unicode space separators (category Zs) from both ends."""
     return F.regexp_replace(_c(col), "^\\p{Zs}+|\\p{Zs}+\\z", "")

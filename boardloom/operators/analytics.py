@@ -117,8 +117,12 @@ def remote_share_by_family(dim_posting: DataFrame) -> DataFrame:
 
 
 def title_changes(enriched: DataFrame) -> DataFrame:
-    """Days on which a posting's title differs from its previous observed day."""
-    daily = enriched.groupBy("posting_key", "snapshot_date").agg(F.first("title").alias("title"))
+    """Days on which a posting's title differs from its previous observed day.
+
+    Rows without a posting key identify no posting and are left out.
+    """
+    daily = (enriched.filter(F.col("posting_key").isNotNull())
+             .groupBy("posting_key", "snapshot_date").agg(F.first("title").alias("title")))
     w = Window.partitionBy("posting_key").orderBy("snapshot_date")
     steps = daily.select("posting_key", F.col("snapshot_date").alias("change_date"),
                          F.lag("snapshot_date").over(w).alias("previous_date"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardloom.functions.text import NOT_BEFORE_WORD, strip_unicode_spaces, word_pattern
+from boardloom.functions.text import NOT_BEFORE_WORD, fold_case, strip_unicode_spaces, word_pattern
 
 # Seniority ladder, lowest to highest, then the fallback label.
 SENIORITY_LADDER = ["intern", "entry", "mid", "senior", "staff+", "executive", "unspecified"]
@@ -77,7 +77,7 @@ FAMILY_LABELS = sorted({label for label, _, _ in FAMILY_RULES} | {FAMILY_DEFAULT
 
 
 def _lower_title(title: Column | str) -> Column:
-    return F.lower(F.col(title) if isinstance(title, str) else title)
+    return fold_case(title)
 
 
 def seniority_band(title: Column | str = "title") -> Column:
@@ -111,7 +111,7 @@ def job_family(title: Column | str = "title") -> Column:
 
 def title_norm(title: Column | str = "title") -> Column:
     """Title with Unicode spaces stripped at both ends, lower-cased."""
-    return F.lower(strip_unicode_spaces(title))
+    return fold_case(strip_unicode_spaces(title))
 
 
 def requisition_key(company_token: Column | str = "company_token",

@@ -83,9 +83,10 @@ def dim_posting(enriched: DataFrame) -> DataFrame:
     """Every posting ever seen: latest attributes, lifecycle and status.
 
     Lifecycle and latest attributes come from one aggregation by
-    ``posting_key``; descriptions never enter its shuffle.
+    ``posting_key``; descriptions never enter its shuffle. Rows without a
+    key identify no posting and are left out.
     """
-    per_posting = (enriched.groupBy("posting_key").agg(
+    per_posting = (enriched.filter(F.col("posting_key").isNotNull()).groupBy("posting_key").agg(
         F.max_by(F.struct(*_DIM_ATTRIBUTES), F.col("snapshot_date")).alias("_row"),
         F.min("snapshot_date").alias("first_seen_date"),
         F.max("snapshot_date").alias("last_seen_date"),

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardloom.functions.text import html_to_text, iso_timestamp, strip_unicode_spaces
+from boardloom.functions.text import fold_case, html_to_text, iso_timestamp, strip_unicode_spaces
 from boardloom.operators import classify
 
 GREENHOUSE = "greenhouse"
@@ -67,7 +67,7 @@ def greenhouse_attributes() -> dict[str, Column]:
         "published_at": iso_timestamp(_j("first_published")),
         "updated_at": iso_timestamp(_j("updated_at")),
         "compensation_summary": _null("string"),
-        "is_remote": F.coalesce(F.lower(location).contains("remote"), F.lit(False)),
+        "is_remote": F.coalesce(fold_case(location).contains("remote"), F.lit(False)),
         "description_text": html_to_text(_j("content")),
     }
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardloom.functions.regex import guard_literals, to_java
+from boardloom.functions.text import fold_case
 from boardloom.operators.normalize import VENDORS, payload_versions, staging_key
 
 # Largest taxonomy compiled at all, and patterns per projection.
@@ -70,7 +71,7 @@ def match_skills(texts: DataFrame, taxonomy: DataFrame | list[dict],
     entries = taxonomy if isinstance(taxonomy, list) else load_taxonomy(taxonomy)
     keep = [c for c in texts.columns if c != text_col]
     lowered = texts.filter(F.col(text_col).isNotNull()) \
-        .select(*keep, F.lower(F.col(text_col)).alias("_text"))
+        .select(*keep, fold_case(text_col).alias("_text"))
     text = F.col("_text")
     parts = []
     for start in range(0, len(entries), PATTERNS_PER_PASS):

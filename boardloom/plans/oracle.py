@@ -1,8 +1,10 @@
 """DuckDB statements of what queries return, used to test the Spark jobs.
 
-Each ``sql/NAME.sql`` file is the final SELECT of one query. Files may use
+Each ``sql/NAME.sql`` file is the final SELECT of one query. By default
 the shared definitions in ``sql/_base.sql`` (raw postings, staging,
-enrichment and the marts), which are prefixed as common table expressions.
+enrichment and the marts) are prefixed as common table expressions; a file
+marked ``-- standalone`` is used as it is, and one containing
+``BASE_CTES`` gets the definitions at that place, after its own.
 Input tables are expected as views under their own names.
 """
 
@@ -24,5 +26,9 @@ def oracle_queries() -> dict[str, str]:
         if path.name.startswith("_"):
             continue
         body = path.read_text().strip().rstrip(";")
-        out[path.stem] = f"WITH {base}\n{body}" if base and "-- standalone" not in body else body
+        if "BASE_CTES" in body:
+            body = body.replace("BASE_CTES", base)
+        elif "-- standalone" not in body:
+            body = f"WITH {base}\n{body}"
+        out[path.stem] = body
     return out

@@ -1,0 +1 @@
+SELECT posting_key, snapshot_date, company_token, title, requisition_key FROM enriched

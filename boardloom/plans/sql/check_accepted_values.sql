@@ -1,0 +1,2 @@
+SELECT confidence, count(*) AS rows FROM skills
+WHERE confidence IS NOT NULL AND confidence NOT IN ('high', 'medium', 'low') GROUP BY 1

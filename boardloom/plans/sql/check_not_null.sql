@@ -1,0 +1 @@
+SELECT posting_key, company_token, last_seen_date FROM dim_posting WHERE title IS NULL

@@ -1,0 +1 @@
+SELECT posting_key, snapshot_date, count(*) AS rows FROM fct_posting_snapshot GROUP BY 1, 2 HAVING count(*) > 1

@@ -1,0 +1,2 @@
+SELECT posting_key, company_token FROM dim_posting d
+WHERE company_token IS NOT NULL AND company_token NOT IN (SELECT company_token FROM dim_company WHERE company_token IS NOT NULL)

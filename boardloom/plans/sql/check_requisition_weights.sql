@@ -1,0 +1,2 @@
+SELECT snapshot_date, requisition_key, sum(requisition_weight) AS weight_sum FROM fct_posting_snapshot
+GROUP BY 1, 2 HAVING abs(sum(requisition_weight) - 1) > 1e-6

@@ -1,0 +1 @@
+SELECT skill, count(*) AS rows FROM skills WHERE skill IS NOT NULL GROUP BY 1 HAVING count(*) > 1

@@ -1,0 +1 @@
+SELECT title, job_family FROM title_labels

@@ -1,0 +1 @@
+SELECT title, seniority_band FROM title_labels

@@ -1,0 +1,11 @@
+SELECT snapshot_date, company_token, company_name, segment,
+       count(*) AS open_postings,
+       count(DISTINCT requisition_key) AS open_requisitions,
+       count(DISTINCT job_family) AS job_families,
+       count(*) FILTER (WHERE is_remote) AS remote_postings,
+       ((2000 * count(*) FILTER (WHERE is_remote) + count(*)) // (2 * count(*))) / 10.0 AS pct_remote,
+       ((2000 * count(compensation_summary) + count(*)) // (2 * count(*))) / 10.0 AS pct_with_pay_disclosed,
+       CASE WHEN count(DISTINCT requisition_key) > 0 THEN
+           ((200 * count(*) + count(DISTINCT requisition_key)) // (2 * count(DISTINCT requisition_key))) / 100.0
+       END AS postings_per_requisition
+FROM enriched GROUP BY 1, 2, 3, 4

@@ -1,0 +1,7 @@
+SELECT CAST(rank AS INTEGER) AS rank, company_token, company, postings, pay, remote,
+       ((2000 * postings + max(postings) OVER ()) // (2 * max(postings) OVER ())) / 10.0 AS pct_of_max
+FROM (SELECT row_number() OVER (ORDER BY open_postings DESC, company_name, company_token, segment NULLS LAST) AS rank,
+             company_token, company_name AS company, open_postings AS postings,
+             pct_with_pay_disclosed AS pay, pct_remote AS remote
+      FROM dim_company)
+WHERE rank <= 12

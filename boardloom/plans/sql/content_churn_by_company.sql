@@ -1,0 +1,5 @@
+SELECT split_part(posting_key, ':', 1) AS company_token, count(*) AS postings,
+       count(*) FILTER (WHERE versions > 1) AS edited_postings, sum(versions)::BIGINT AS versions
+FROM (SELECT posting_key, count(DISTINCT payload_hash) AS versions FROM snapshots
+      WHERE posting_key IS NOT NULL GROUP BY 1)
+GROUP BY 1

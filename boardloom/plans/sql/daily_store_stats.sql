@@ -1,0 +1,3 @@
+SELECT s.snapshot_date, s.postings, coalesce(p.n, 0) AS new_payloads
+FROM (SELECT snapshot_date, count(*) AS postings FROM snapshots GROUP BY 1) s
+LEFT JOIN (SELECT first_seen_date, count(*) AS n FROM payloads GROUP BY 1) p ON p.first_seen_date = s.snapshot_date

@@ -1,0 +1,2 @@
+SELECT snapshot_date, posting_key, any_value(company_token) AS company_token, count(*) AS listings
+FROM snapshots WHERE posting_key IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1

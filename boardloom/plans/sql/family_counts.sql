@@ -1,0 +1,3 @@
+SELECT CAST(row_number() OVER (ORDER BY postings DESC, family) AS INTEGER) AS rank, family, postings,
+       ((2000 * postings + max(postings) OVER ()) // (2 * max(postings) OVER ())) / 10.0 AS pct_of_max
+FROM (SELECT job_family AS family, count(*) AS postings FROM dim_posting WHERE is_open GROUP BY 1)

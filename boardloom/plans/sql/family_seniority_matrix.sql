@@ -1,0 +1,10 @@
+SELECT job_family,
+       count(*) FILTER (WHERE seniority_band = 'intern') AS intern,
+       count(*) FILTER (WHERE seniority_band = 'entry') AS entry,
+       count(*) FILTER (WHERE seniority_band = 'mid') AS mid,
+       count(*) FILTER (WHERE seniority_band = 'senior') AS senior,
+       count(*) FILTER (WHERE seniority_band = 'staff+') AS staff_plus,
+       count(*) FILTER (WHERE seniority_band = 'executive') AS executive,
+       count(*) FILTER (WHERE seniority_band = 'unspecified') AS unspecified,
+       count(*) AS total
+FROM dim_posting WHERE is_open GROUP BY 1

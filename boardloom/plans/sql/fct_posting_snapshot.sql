@@ -1,0 +1 @@
+SELECT * FROM fct_posting_snapshot

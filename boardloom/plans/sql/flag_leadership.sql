@@ -1,0 +1 @@
+SELECT title, is_people_leadership FROM title_labels

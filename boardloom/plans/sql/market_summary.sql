@@ -1,0 +1,7 @@
+SELECT count(*) AS postings, count(DISTINCT requisition_key) AS roles,
+       (SELECT count(*) FROM dim_company) AS companies,
+       (SELECT max(snapshot_date) FROM fct_posting_snapshot) AS as_of,
+       (SELECT count(DISTINCT snapshot_date) FROM fct_posting_snapshot) AS snapshots,
+       ((200 * count(*) FILTER (WHERE is_remote) + count(*)) // (2 * count(*)))::DOUBLE AS pct_remote,
+       ((200 * count(*) FILTER (WHERE has_disclosed_pay) + count(*)) // (2 * count(*)))::DOUBLE AS pct_pay
+FROM dim_posting WHERE is_open

@@ -1,0 +1,2 @@
+SELECT s.* FROM snapshots s WHERE NOT EXISTS (
+    SELECT 1 FROM payloads p WHERE p.posting_key = s.posting_key AND p.payload_hash = s.payload_hash)

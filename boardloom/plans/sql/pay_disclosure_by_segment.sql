@@ -1,0 +1,3 @@
+SELECT segment, ats, count(*) AS open_postings, count(*) FILTER (WHERE has_disclosed_pay) AS with_pay,
+       ((2000 * count(*) FILTER (WHERE has_disclosed_pay) + count(*)) // (2 * count(*))) / 10.0 AS pct_pay
+FROM dim_posting WHERE is_open GROUP BY 1, 2

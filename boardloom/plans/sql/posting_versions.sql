@@ -1,0 +1,7 @@
+SELECT posting_key, payload_hash,
+       CAST(row_number() OVER (PARTITION BY posting_key ORDER BY first_live_date, payload_hash) AS INTEGER) AS version_no,
+       CAST(count(*) OVER (PARTITION BY posting_key) AS INTEGER) AS versions,
+       first_live_date, last_live_date, days_live
+FROM (SELECT posting_key, payload_hash, min(snapshot_date) AS first_live_date, max(snapshot_date) AS last_live_date,
+             count(DISTINCT snapshot_date) AS days_live
+      FROM snapshots WHERE posting_key IS NOT NULL GROUP BY 1, 2)

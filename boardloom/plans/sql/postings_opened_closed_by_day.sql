@@ -1,0 +1,5 @@
+SELECT d.snapshot_date, d.open_postings,
+       (SELECT count(*) FROM lifecycle l WHERE l.first_seen_date = d.snapshot_date) AS opened,
+       coalesce((SELECT count(*) FROM lifecycle l WHERE l.last_seen_date = d.prev), 0) AS closed
+FROM (SELECT snapshot_date, open_postings, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev
+      FROM (SELECT snapshot_date, count(DISTINCT posting_key) AS open_postings FROM enriched GROUP BY 1)) d

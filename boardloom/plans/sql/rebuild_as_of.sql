@@ -1,0 +1,4 @@
+-- standalone
+WITH snapshots AS (SELECT * FROM main.snapshots WHERE snapshot_date <= DATE '2026-11-15'),
+BASE_CTES
+SELECT * FROM dim_posting

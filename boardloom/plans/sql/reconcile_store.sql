@@ -1,0 +1,8 @@
+SELECT *, orphan_rows = 0 AND duplicate_pairs = 0 AS passed FROM (
+    SELECT (SELECT count(*) FROM snapshots) AS snapshot_rows,
+           (SELECT count(*) FROM raw_postings) AS joined_rows,
+           (SELECT count(*) FROM snapshots s WHERE NOT EXISTS (
+                SELECT 1 FROM payloads p WHERE p.posting_key = s.posting_key AND p.payload_hash = s.payload_hash))
+               AS orphan_rows,
+           (SELECT count(*) FROM (SELECT posting_key, payload_hash FROM payloads WHERE posting_key IS NOT NULL
+                                  GROUP BY ALL HAVING count(*) > 1)) AS duplicate_pairs)

@@ -1,0 +1,3 @@
+SELECT job_family, count(*) AS open_postings, count(*) FILTER (WHERE is_remote) AS remote_postings,
+       ((2000 * count(*) FILTER (WHERE is_remote) + count(*)) // (2 * count(*))) / 10.0 AS pct_remote
+FROM dim_posting WHERE is_open GROUP BY 1

@@ -1,0 +1,3 @@
+SELECT posting_key, first_seen_date, last_seen_date, snapshots_observed,
+       CAST(last_seen_date - first_seen_date + 1 - snapshots_observed AS BIGINT) AS missing_days
+FROM lifecycle WHERE snapshots_observed < last_seen_date - first_seen_date + 1

@@ -1,0 +1,2 @@
+SELECT snapshot_date, company_token, job_family, sum(posting_count)::BIGINT AS postings, sum(requisition_weight) AS roles
+FROM fct_posting_snapshot GROUP BY 1, 2, 3

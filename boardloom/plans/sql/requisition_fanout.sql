@@ -1,0 +1,5 @@
+SELECT requisition_key, any_value(company_token) AS company_token,
+       any_value(lower(regexp_replace(title, '^\p{Zs}+|\p{Zs}+$', '', 'g'))) AS title_norm,
+       count(*) AS postings, count(DISTINCT location_raw) AS locations
+FROM enriched WHERE snapshot_date = (SELECT d FROM latest_day) AND requisition_key IS NOT NULL
+GROUP BY 1

@@ -1,0 +1,3 @@
+SELECT CAST(row_number() OVER (ORDER BY list_position(['intern', 'entry', 'mid', 'senior', 'staff+', 'executive', 'unspecified'], seniority)) AS INTEGER) AS position,
+       seniority
+FROM (SELECT DISTINCT seniority_band AS seniority FROM dim_posting WHERE is_open)

@@ -1,0 +1,3 @@
+SELECT count(*) AS rows, count(DISTINCT company_token) AS companies, count(DISTINCT snapshot_date) AS days,
+       min(snapshot_date) AS first_day, max(snapshot_date) AS last_day
+FROM raw_postings

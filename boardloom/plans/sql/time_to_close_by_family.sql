@@ -1,0 +1,3 @@
+SELECT job_family, count(*) AS closed_postings, avg(days_observed_open) AS mean_days,
+       quantile_disc(days_observed_open, 0.5)::BIGINT AS median_days, max(days_observed_open) AS max_days
+FROM dim_posting WHERE NOT is_open AND days_observed_open IS NOT NULL GROUP BY 1

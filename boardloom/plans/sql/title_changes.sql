@@ -1,0 +1,6 @@
+SELECT posting_key, change_date, previous_date, old_title, new_title FROM (
+    SELECT posting_key, snapshot_date AS change_date,
+           lag(snapshot_date) OVER w AS previous_date, lag(title) OVER w AS old_title, title AS new_title
+    FROM (SELECT posting_key, snapshot_date, any_value(title) AS title FROM enriched WHERE posting_key IS NOT NULL GROUP BY 1, 2)
+    WINDOW w AS (PARTITION BY posting_key ORDER BY snapshot_date))
+WHERE previous_date IS NOT NULL AND old_title IS DISTINCT FROM new_title

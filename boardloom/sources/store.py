@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardloom.session import path_exists
 from boardloom.sources.history import VERSION_KEY
 from boardloom.sources.landing import explode_postings
 from boardloom.sources.tables import PAYLOAD_COLUMNS, PAYLOADS, SNAPSHOT_COLUMNS, SNAPSHOTS
@@ -33,6 +34,9 @@ def read_store_snapshots(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_store_payloads(spark: SparkSession, store: str) -> DataFrame:
+    """Stored payload versions; a store with none yet reads as empty."""
+    if not path_exists(spark, payloads_path(store)):
+        return spark.createDataFrame([], PAYLOADS)
     return spark.read.schema(PAYLOADS).parquet(payloads_path(store)).select(*PAYLOAD_COLUMNS)
 
 

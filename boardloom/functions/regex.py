@@ -24,8 +24,39 @@ _SPACE_CHARS = " \\t\\n\\f\\r"
 _INLINE_FLAGS = re.compile(r"\(\?[a-zA-Z-]+[):]")
 
 
+_WORD = re.compile(r"[A-Za-z0-9_]")
+_LEADING_WORD = re.compile(r"\\b([A-Za-z0-9_][A-Za-z0-9_ ]*)")
+
+
+def _literal_first(pattern: str) -> str | None:
+    """``\\bword...`` as ``word...`` checked backwards, if the form allows.
+
+    A boundary before a word character only says the character before is
+    not one. Written after the literal as a bounded look-behind, the
+    pattern starts with the literal, which Java scans for with a fast
+    string search instead of trying every position.
+    """
+    m = _LEADING_WORD.match(pattern)
+    if not m or _split_top_level(pattern) != [pattern]:
+        return None
+    run = m.group(1)
+    rest = pattern[m.end():]
+    # A quantifier would make the run's last character optional.
+    if rest[:1] in ("?", "*", "{") and len(run) > 1:
+        rest = run[-1] + rest
+        run = run[:-1]
+    elif rest[:1] in ("?", "*", "{", "+"):
+        return None
+    if len(run) < 2:
+        return None
+    return run + f"(?<!{_W}{run})" + rest
+
+
 def to_java(pattern: str) -> str:
     """Rewrite a pattern so Java's engine follows the common dialect."""
+    head = _literal_first(pattern)
+    if head is not None:
+        return "(?d)" + to_java(head)[4:]
     out: list[str] = []
     i, n = 0, len(pattern)
     in_class = 0
@@ -45,7 +76,16 @@ def to_java(pattern: str) -> str:
                 else:
                     out.append(pattern[i:i + 2])
             elif nxt == "b":
-                out.append(ASCII_BOUNDARY)
+                after = pattern[i + 2:i + 3]
+                before = pattern[i - 1:i] if i > 0 else ""
+                before_is_literal = bool(before) and _WORD.match(before) and \
+                    not (i >= 2 and pattern[i - 2] == "\\")
+                if after and _WORD.match(after) and pattern[i + 3:i + 4] not in ("?", "*", "{"):
+                    out.append(f"(?<!{_W})")
+                elif before_is_literal:
+                    out.append(f"(?!{_W})")
+                else:
+                    out.append(ASCII_BOUNDARY)
             elif nxt == "B":
                 out.append(ASCII_NON_BOUNDARY)
             elif nxt == "s":

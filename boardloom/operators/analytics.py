@@ -71,9 +71,11 @@ def skill_cooccurrence(skill_fact: DataFrame) -> DataFrame:
 
     Each posting's distinct skills form a set bounded by the taxonomy.
     Postings with equal sets are counted together first, and pairs are
-    expanded once per distinct set, weighted by its posting count.
+    expanded once per distinct set, weighted by its posting count. Rows
+    without a posting key identify no posting and are left out.
     """
-    today = skill_fact.filter(F.col("snapshot_date") == latest_date(skill_fact))
+    today = skill_fact.filter((F.col("snapshot_date") == latest_date(skill_fact))
+                              & F.col("posting_key").isNotNull())
     sets = (today.groupBy("posting_key").agg(F.array_sort(F.collect_set("skill")).alias("_set"))
             .groupBy("_set").agg(F.count(F.lit(1)).alias("_postings")))
     idx = F.sequence(F.lit(0), F.size("_set") - 1)

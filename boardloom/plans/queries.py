@@ -21,7 +21,7 @@ from boardloom.plans import capture, incremental, site, warehouse as W
 from boardloom.session import new_work_dir
 from boardloom.sources import history, landing, store as S
 from boardloom.sources.sinks import write_table
-from boardloom.sources.tables import ENVELOPES, Store
+from boardloom.sources.tables import ENVELOPES, JSON_TIMESTAMP_FORMAT, Store
 from boardloom.streaming import jobs as streams
 
 AS_OF_DEFAULT = dt.date(2026, 11, 15)
@@ -29,7 +29,7 @@ UPSERT_START = dt.date(2026, 11, 20)
 
 
 def _wh(spark: SparkSession, folder: str, as_of=None) -> W.Warehouse:
-    return W.Warehouse.from_folder(spark, folder, as_of)
+    return W.Warehouse.from_folder(spark, folder, as_of, materialize=True)
 
 
 def _written(df: DataFrame, spark: SparkSession, name: str, partition_by: str | None = None) -> DataFrame:
@@ -52,7 +52,8 @@ def pack_envelopes(spark, folder):
     st = Store(spark, folder)
     path = f"{new_work_dir(spark, 'envelopes')}/landing"
     landing.write_envelopes(landing.pack_envelopes(st.responses, st.boards), path)
-    return spark.read.schema(ENVELOPES).json(path).select(*landing.ENVELOPE_COLUMNS)
+    return (spark.read.schema(ENVELOPES).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+            .json(path).select(*landing.ENVELOPE_COLUMNS))
 
 
 def board_coverage(spark, folder):
@@ -195,7 +196,7 @@ def enrich_postings(spark, folder):
 
 
 def title_changes(spark, folder):
-    return analytics.title_changes(_wh(spark, folder).enriched)
+    return analytics.title_changes(_wh(spark, folder).enriched_thin)
 
 
 # ---- marts ----
@@ -227,7 +228,7 @@ def fct_posting_skill(spark, folder):
 
 
 def company_history(spark, folder):
-    return M.company_history(_wh(spark, folder).enriched)
+    return M.company_history(_wh(spark, folder).enriched_thin)
 
 
 def warehouse_build(spark, folder):
@@ -246,7 +247,7 @@ def rebuild_as_of(spark, folder, as_of=AS_OF_DEFAULT):
 
 
 def upsert_dim_posting(spark, folder, start=UPSERT_START):
-    return incremental.upsert_dim_posting(spark, _wh(spark, folder).enriched, start,
+    return incremental.upsert_dim_posting(spark, _wh(spark, folder).enriched_thin, start,
                                           new_work_dir(spark, "dim-posting"))
 
 
@@ -359,7 +360,7 @@ def requisition_demand_by_day(spark, folder):
 
 def postings_opened_closed_by_day(spark, folder):
     wh = _wh(spark, folder)
-    return analytics.postings_opened_closed_by_day(wh.enriched, wh.lifecycle)
+    return analytics.postings_opened_closed_by_day(wh.enriched_thin, wh.lifecycle)
 
 
 def reopened_postings(spark, folder):
@@ -388,7 +389,7 @@ def remote_share_by_family(spark, folder):
 
 
 def requisition_fanout(spark, folder):
-    return analytics.requisition_fanout(_wh(spark, folder).enriched)
+    return analytics.requisition_fanout(_wh(spark, folder).enriched_thin)
 
 
 def time_to_close_by_family(spark, folder):

@@ -26,19 +26,31 @@ MANIFEST = "_published.json"
 
 
 class Warehouse:
-    """Lazily built tables of one store, optionally as of a past date."""
+    """Tables of one store, optionally as of a past date.
+
+    Tables are built on first use. With ``materialize`` each shared table
+    (the thin enriched table and the marts) is checkpointed to the
+    session's reliable checkpoint folder when first built, so reports that
+    read a mart several times, or take its latest day as a scalar, do not
+    recompute it, and lineage stays short.
+    """
 
     def __init__(self, snapshots: DataFrame, payloads: DataFrame, taxonomy: DataFrame,
-                 as_of=None):
+                 as_of=None, materialize: bool = False):
         self.snapshots = snapshots
         self.payloads = payloads
         self.taxonomy = taxonomy
         self.as_of = as_of
+        self.materialize = materialize
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, as_of=None) -> "Warehouse":
+    def from_folder(cls, spark: SparkSession, folder: str, as_of=None,
+                    materialize: bool = False) -> "Warehouse":
         st = Store(spark, folder)
-        return cls(st.snapshots, st.payloads, st.skills, as_of)
+        return cls(st.snapshots, st.payloads, st.skills, as_of, materialize)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -61,30 +73,36 @@ class Warehouse:
     def enriched(self) -> DataFrame:
         return normalize.enrich_postings(self.snapshots, self.payloads, self.as_of)
 
+    @cached_property
+    def enriched_thin(self) -> DataFrame:
+        """The enriched table without descriptions, which every mart reads."""
+        return self._keep(normalize.enrich_postings(self.snapshots, self.payloads, self.as_of,
+                                                    with_text=False))
+
     @cached_property
     def taxonomy_rows(self) -> list[dict]:
         return skills.load_taxonomy(self.taxonomy)
 
     @cached_property
     def lifecycle(self) -> DataFrame:
-        return marts.posting_lifecycle(self.enriched)
+        return marts.posting_lifecycle(self.enriched_thin)
 
     @cached_property
     def dim_posting(self) -> DataFrame:
-        return marts.dim_posting(self.enriched)
+        return self._keep(marts.dim_posting(self.enriched_thin))
 
     @cached_property
     def dim_company(self) -> DataFrame:
-        return marts.dim_company(self.enriched)
+        return self._keep(marts.dim_company(self.enriched_thin))
 
     @cached_property
     def fct_posting_snapshot(self) -> DataFrame:
-        return marts.fct_posting_snapshot(self.enriched)
+        return self._keep(marts.fct_posting_snapshot(self.enriched_thin))
 
     @cached_property
     def fct_posting_skill(self) -> DataFrame:
-        return skills.fct_posting_skill(self.snapshots, self.payloads, self.taxonomy_rows,
-                                        self.as_of)
+        return self._keep(skills.fct_posting_skill(self.snapshots, self.payloads,
+                                                   self.taxonomy_rows, self.as_of))
 
     def marts(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in MART_NAMES}
@@ -110,8 +128,7 @@ def write_marts(wh: Warehouse, folder: str) -> dict[str, DataFrame]:
     """
     spark = wh.snapshots.sparkSession
     thin_path = f"{folder}/_enriched"
-    write_table(normalize.enrich_postings(wh.snapshots, wh.payloads, wh.as_of, with_text=False),
-                thin_path)
+    write_table(wh.enriched_thin, thin_path)
     thin = spark.read.parquet(thin_path)
     built = {"dim_posting": marts.dim_posting(thin), "dim_company": marts.dim_company(thin),
              "fct_posting_snapshot": marts.fct_posting_snapshot(thin),

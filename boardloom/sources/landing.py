@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardloom.sources.tables import ENVELOPE_READ, ENVELOPES
+from boardloom.sources.tables import ENVELOPE_READ, ENVELOPES, JSON_TIMESTAMP_FORMAT
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPES.fields]
 OBSERVATION_COLUMNS = ["snapshot_date", "fetched_at", "ats", "company_name", "company_token",
@@ -57,7 +57,8 @@ def write_envelopes(envelopes: DataFrame, path: str) -> None:
     """Write envelopes as JSON records, one folder per landed day."""
     (envelopes.repartition("snapshot_date", "company_token")
      .write.mode("append").partitionBy("snapshot_date")
-     .option("ignoreNullFields", "false").json(path))
+     .option("ignoreNullFields", "false").option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+     .json(path))
 
 
 def read_envelopes(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
@@ -66,7 +67,8 @@ def read_envelopes(spark: SparkSession, path: str, fmt: str = "json") -> DataFra
     Seven columns, no inference; postings stay as their exact JSON text,
     and a record that does not fit the schema fails the read.
     """
-    reader = spark.read.schema(ENVELOPE_READ).option("mode", "FAILFAST")
+    reader = (spark.read.schema(ENVELOPE_READ).option("mode", "FAILFAST")
+              .option("timestampFormat", JSON_TIMESTAMP_FORMAT))
     df = reader.json(path) if fmt == "json" else reader.format(fmt).load(path)
     return df.select(*[f.name for f in ENVELOPE_READ.fields])
 

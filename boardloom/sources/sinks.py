@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardloom.sources.tables import JSON_TIMESTAMP_FORMAT
+
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a table as compressed Parquet, replacing what was there."""
@@ -49,7 +51,8 @@ def export(df: DataFrame, path: str, fmt: str) -> None:
     CSV cannot hold arrays, so array columns are joined with ``|``.
     """
     if fmt == "json":
-        df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+        (df.write.mode("overwrite").option("ignoreNullFields", "false")
+         .option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path))
     elif fmt == "csv":
         flat = df.select(*[F.array_join(F.col(f.name), "|").alias(f.name)
                            if f.dataType.typeName() == "array" else F.col(f.name)

@@ -53,6 +53,9 @@ SKILLS = T.StructType([
     T.StructField("skill", S), T.StructField("category", S),
     T.StructField("pattern", S), T.StructField("confidence", S)])
 
+# Timestamps in JSON files keep microseconds and their offset.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 SCHEMAS = {
     "boards": BOARDS, "responses": RESPONSES, "envelopes": ENVELOPES,
     "snapshots": SNAPSHOTS, "payloads": PAYLOADS, "skills": SKILLS,

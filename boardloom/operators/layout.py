@@ -1,0 +1,19 @@
+"""Partition layout helpers for CPU-heavy stages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores if it has fewer partitions.
+
+    Text parsing and pattern matching cost CPU per row. A small input read
+    from one file arrives as a single partition and would run in one task;
+    a large input already has many splits and is left as it is, so no
+    shuffle is added where the scan already parallelises.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

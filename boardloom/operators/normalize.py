@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from boardloom.functions.text import fold_case, html_to_text, iso_timestamp, strip_unicode_spaces
 from boardloom.operators import classify
+from boardloom.operators.layout import spread
 
 GREENHOUSE = "greenhouse"
 ASHBY = "ashby"
@@ -141,8 +142,8 @@ def payload_versions(payloads: DataFrame, with_text: bool = True) -> DataFrame:
     left out: no snapshot row can point at them. The snapshot row's vendor
     picks which reading applies, so a join on ``ats`` selects it.
     """
-    parsed = _with_fields(payloads.filter(F.col("posting_key").isNotNull())
-                          .select("posting_key", "payload_hash", "payload"))
+    parsed = _with_fields(spread(payloads.filter(F.col("posting_key").isNotNull())
+                                 .select("posting_key", "payload_hash", "payload")))
     labelled = parsed.select(
         "*",
         classify.title_norm(_j("title")).alias("title_norm"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from boardloom.functions.text import html_to_text as clean_html
 from boardloom.operators import analytics, classify, marts as M, quality, reports
+from boardloom.operators import skills as K
 from boardloom.operators.normalize import STAGING_COLUMNS
 from boardloom.plans import capture, incremental, site, warehouse as W
 from boardloom.session import new_work_dir
@@ -210,21 +211,22 @@ def posting_lifecycle(spark, folder):
 
 
 def dim_posting(spark, folder):
-    return _written(_wh(spark, folder).dim_posting, spark, "dim_posting")
+    return _written(M.dim_posting(_wh(spark, folder).enriched_thin), spark, "dim_posting")
 
 
 def dim_company(spark, folder):
-    return _written(_wh(spark, folder).dim_company, spark, "dim_company")
+    return _written(M.dim_company(_wh(spark, folder).enriched_thin), spark, "dim_company")
 
 
 def fct_posting_snapshot(spark, folder):
-    return _written(_wh(spark, folder).fct_posting_snapshot, spark, "fct_posting_snapshot",
-                    "snapshot_date")
+    return _written(M.fct_posting_snapshot(_wh(spark, folder).enriched_thin), spark,
+                    "fct_posting_snapshot", "snapshot_date")
 
 
 def fct_posting_skill(spark, folder):
-    return _written(_wh(spark, folder).fct_posting_skill, spark, "fct_posting_skill",
-                    "snapshot_date")
+    wh = _wh(spark, folder)
+    bridge = K.fct_posting_skill(wh.snapshots, wh.payloads, wh.taxonomy_rows)
+    return _written(bridge, spark, "fct_posting_skill", "snapshot_date")
 
 
 def company_history(spark, folder):

@@ -182,3 +182,36 @@ def approx_distinct_postings_per_skill(skill_fact: DataFrame) -> DataFrame:
     """Sketch estimate of the distinct postings that ever asked for each skill."""
     return skill_fact.groupBy("skill").agg(
         F.approx_count_distinct("posting_key", DISTINCT_RSD).cast("double").alias("postings_est"))
+
+
+def board_listing_changes(snapshots: DataFrame) -> DataFrame:
+    """Per board and landed day: rows listed and the change since its last landed day.
+
+    A sharp drop on a day a board did land is the sign of a partial fetch,
+    which coverage counts (landed or not) cannot show. Only landed
+    board-days appear; the window runs per board over its landed days.
+    """
+    daily = snapshots.groupBy("company_token", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_distinct("posting_key").alias("postings"))
+    w = Window.partitionBy("company_token").orderBy("snapshot_date")
+    return daily.select(
+        "company_token", "snapshot_date", "listings", "postings",
+        F.lag("snapshot_date").over(w).alias("previous_date"),
+        F.lag("postings").over(w).alias("previous_postings"),
+    ).withColumn("change", F.col("postings") - F.col("previous_postings"))
+
+
+def skill_trend_by_week(skill_fact: DataFrame) -> DataFrame:
+    """Distinct postings per skill and ISO week, with the change on the week before."""
+    weekly = (skill_fact.filter(F.col("posting_key").isNotNull())
+              .groupBy(F.date_trunc("week", "snapshot_date").cast("date").alias("week"), "skill")
+              .agg(F.count_distinct("posting_key").alias("postings")))
+    w = Window.partitionBy("skill").orderBy("week")
+    prev_week = F.lag("week").over(w)
+    prev = F.lag("postings").over(w)
+    return weekly.select(
+        "week", "skill", "postings",
+        F.when(prev_week == F.date_sub("week", 7), prev).otherwise(F.lit(0)).cast("long")
+        .alias("previous_postings"),
+    ).withColumn("change", F.col("postings") - F.col("previous_postings"))

@@ -404,3 +404,11 @@ def days_open_quantiles(spark, folder):
 
 def approx_distinct_postings_per_skill(spark, folder):
     return analytics.approx_distinct_postings_per_skill(_wh(spark, folder).fct_posting_skill)
+
+
+def board_listing_changes(spark, folder):
+    return analytics.board_listing_changes(Store(spark, folder).snapshots)
+
+
+def skill_trend_by_week(spark, folder):
+    return analytics.skill_trend_by_week(_wh(spark, folder).fct_posting_skill)

@@ -113,7 +113,8 @@ class Warehouse:
                 "int_postings__unioned": self.enriched}
 
     def check_columns(self) -> DataFrame:
-        return quality.check_columns(self.raw, self.taxonomy, self.dim_company, self.dim_posting,
+        raw = history.rehydrate_presence(self.snapshots, self.payloads, self.as_of)
+        return quality.check_columns(raw, self.taxonomy, self.dim_company, self.dim_posting,
                                      self.fct_posting_snapshot, self.fct_posting_skill)
 
     def check_invariants(self) -> DataFrame:
@@ -153,7 +154,8 @@ def build_warehouse(spark: SparkSession, snapshots: DataFrame, payloads: DataFra
     rec = history.reconcile_store(snapshots, payloads).first()
     wh = Warehouse(snapshots, payloads, taxonomy)
     built = write_marts(wh, f"{folder}/build")
-    cols = quality.check_columns(wh.raw, taxonomy, built["dim_company"], built["dim_posting"],
+    raw = history.rehydrate_presence(snapshots, payloads)
+    cols = quality.check_columns(raw, taxonomy, built["dim_company"], built["dim_posting"],
                                  built["fct_posting_snapshot"], built["fct_posting_skill"])
     inv = quality.check_invariants(built["fct_posting_snapshot"], built["fct_posting_skill"])
     failed = quality.failed_checks(cols, inv)

@@ -34,6 +34,17 @@ def rehydrate(snapshots: DataFrame, payloads: DataFrame, as_of=None) -> DataFram
     return snap.join(pay, VERSION_KEY, "inner").select(*RAW_POSTING_COLUMNS)
 
 
+def rehydrate_presence(snapshots: DataFrame, payloads: DataFrame, as_of=None) -> DataFrame:
+    """Raw postings with ``payload`` reduced to ``''`` (present) or NULL.
+
+    Same rows as ``rehydrate``, for checks that only need to know whether
+    a payload is there: the text never travels through the join.
+    """
+    marked = payloads.select(*VERSION_KEY, F.when(F.col("payload").isNotNull(), F.lit(""))
+                             .alias("payload"))
+    return rehydrate(snapshots, marked, as_of)
+
+
 def _payload_counts(payloads: DataFrame) -> DataFrame:
     return (payloads.filter(F.col("posting_key").isNotNull())
             .groupBy(*VERSION_KEY).agg(F.count(F.lit(1)).alias("_versions")))
@@ -59,6 +70,18 @@ def reconcile_store(snapshots: DataFrame, payloads: DataFrame) -> DataFrame:
         ((F.col("orphan_rows") == 0) & (F.col("duplicate_pairs") == 0)).alias("passed"))
 
 
+class StoreMismatch(RuntimeError):
+    """Raised when snapshot rows and payload versions do not reconcile."""
+
+
+def require_reconciled(snapshots: DataFrame, payloads: DataFrame) -> dict:
+    """Run ``reconcile_store`` and stop the load when it does not pass."""
+    result = reconcile_store(snapshots, payloads).first().asDict()
+    if not result["passed"]:
+        raise StoreMismatch(f"store does not reconcile: {result}")
+    return result
+
+
 def orphan_snapshots(snapshots: DataFrame, payloads: DataFrame) -> DataFrame:
     """Snapshot rows, repeats kept, that name no stored payload version."""
     keys = payloads.filter(F.col("posting_key").isNotNull()).select(*VERSION_KEY)

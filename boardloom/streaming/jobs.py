@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from boardloom.sources.landing import explode_postings
@@ -19,6 +20,15 @@ from boardloom.sources.store import (_append_payloads, _write_snapshot_days, new
 from boardloom.sources.tables import ENVELOPES, PAYLOAD_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOTS
 
 
+# Observation log rows: snapshot columns, the posting text and the batch id.
+LOG_SCHEMA = T.StructType(SNAPSHOTS.fields + [T.StructField("payload", T.StringType()),
+                                              T.StructField("batch_id", T.LongType())])
+
+
+def _read_log(spark: SparkSession, log: str) -> DataFrame:
+    return spark.read.schema(LOG_SCHEMA).parquet(log)
+
+
 def file_stream(spark: SparkSession, folder: str, schema: StructType, name_glob: str | None = None,
                 files_per_batch: int = 1) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream, with a fixed schema."""
@@ -50,9 +60,12 @@ def persist_envelope_stream(spark: SparkSession, envelopes: DataFrame, store: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         obs = explode_postings(batch)
-        (obs.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log))
-        logged = spark.read.parquet(log).filter(F.col("batch_id") <= batch_id)
+        # The log is partitioned by day and batch: a replayed batch overwrites
+        # exactly its own partitions, and rewriting a day reads only that day.
+        (obs.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date", "batch_id")
+         .parquet(log))
+        logged = _read_log(spark, log).filter(F.col("batch_id") <= batch_id)
         this_batch = logged.filter(F.col("batch_id") == batch_id)
         known = read_store_payloads(spark, store)
         fresh = new_payloads(this_batch, known)
@@ -70,7 +83,7 @@ def persist_envelope_stream(spark: SparkSession, envelopes: DataFrame, store: st
 
 def streamed_snapshot_rows(spark: SparkSession, store: str, work: str) -> DataFrame:
     """Store snapshot rows of every date the envelope stream touched."""
-    days = spark.read.parquet(f"{work}/observation_log").select("snapshot_date").distinct()
+    days = _read_log(spark, f"{work}/observation_log").select("snapshot_date").distinct()
     return read_store_snapshots(spark, store).join(days, "snapshot_date", "left_semi")
 
 

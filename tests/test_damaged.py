@@ -100,3 +100,12 @@ def test_dropped_half_weight(spark):
     damaged = fact.filter(~((F.col("posting_key") == "acme:2") & (F.col("snapshot_date") == D1)))
     bad = quality.requisition_weights(damaged).collect()
     assert len(bad) == 1 and bad[0]["weight_sum"] == 0.5
+
+
+def test_load_stops_when_store_does_not_reconcile(spark):
+    import pytest
+    from boardloom.sources.history import StoreMismatch, require_reconciled
+    snaps, pays, _ = T.frames(spark)
+    assert require_reconciled(snaps, pays)["passed"]
+    with pytest.raises(StoreMismatch):
+        require_reconciled(snaps, pays.filter(F.col("posting_key") != "acme:1"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardloom.operators import marts, normalize, quality, skills
+from boardloom.plans.concurrent import run_all
 from boardloom.sources import history
 from boardloom.sources.sinks import publish_marts, write_table
 from boardloom.sources.tables import Store
@@ -134,12 +135,14 @@ def write_marts(wh: Warehouse, folder: str) -> dict[str, DataFrame]:
     built = {"dim_posting": marts.dim_posting(thin), "dim_company": marts.dim_company(thin),
              "fct_posting_snapshot": marts.fct_posting_snapshot(thin),
              "fct_posting_skill": wh.fct_posting_skill}
-    out = {}
-    for name, df in built.items():
-        path = f"{folder}/{name}"
-        write_table(df, path, MART_PARTITIONS.get(name))
-        out[name] = spark.read.parquet(path)
-    return out
+    def write(name: str, df: DataFrame):
+        def job() -> DataFrame:
+            path = f"{folder}/{name}"
+            write_table(df, path, MART_PARTITIONS.get(name))
+            return spark.read.parquet(path)
+        return job
+
+    return run_all({name: write(name, df) for name, df in built.items()})
 
 
 def build_warehouse(spark: SparkSession, snapshots: DataFrame, payloads: DataFrame,
@@ -159,7 +162,7 @@ def build_warehouse(spark: SparkSession, snapshots: DataFrame, payloads: DataFra
                                  built["fct_posting_snapshot"], built["fct_posting_skill"])
     inv = quality.check_invariants(built["fct_posting_snapshot"], built["fct_posting_skill"])
     failed = quality.failed_checks(cols, inv)
-    counts = {name: df.count() for name, df in built.items()}
+    counts = run_all({name: df.count for name, df in built.items()})
     if failed == 0 and rec["passed"]:
         for name, df in built.items():
             df.createOrReplaceTempView(name)

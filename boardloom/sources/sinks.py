@@ -29,11 +29,18 @@ def publish_marts(spark: SparkSession, tables: dict[str, DataFrame], views: dict
     name reads the stored data; views stay lazy. Returns one row per name
     with its kind and the row count of ``SELECT *`` on that name.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     partition_by = partition_by or {}
-    for name, df in tables.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        write_table(df, path, partition_by.get(name))
-        spark.read.parquet(path).createOrReplaceTempView(name)
+
+    def write(name: str) -> None:
+        write_table(tables[name], f"{folder.rstrip('/')}/{name}", partition_by.get(name))
+
+    # The tables are independent jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write, tables))
+    for name in tables:
+        spark.read.parquet(f"{folder.rstrip('/')}/{name}").createOrReplaceTempView(name)
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     rows = [(name, "table") for name in tables] + [(name, "view") for name in views]

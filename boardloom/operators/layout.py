@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores if it has fewer partitions.
+    """Round-robin ``df`` over the cluster's cores if its scan would idle most.
 
     Text parsing and pattern matching cost CPU per row. A small input read
-    from one file arrives as a single partition and would run in one task;
-    a large input already has many splits and is left as it is, so no
-    shuffle is added where the scan already parallelises.
+    from one file arrives as a single partition and would run in one task.
+    A large input already has many splits; once the scan keeps at least
+    half of the cores busy, shuffling the text would cost more than it
+    gains, so the input is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() * 2 >= cores:
         return df
     return df.repartition(cores)

@@ -17,10 +17,6 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     writer.parquet(path)
 
 
-def read_table_at(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def publish_marts(spark: SparkSession, tables: dict[str, DataFrame], views: dict[str, DataFrame],
                   folder: str, partition_by: dict[str, str] | None = None) -> DataFrame:
     """Write ``tables`` under ``folder``, register them and ``views`` by name.

@@ -46,8 +46,9 @@ def expected_envelopes(spark, path):
     return Counter(out)
 
 
-def test_pack_envelopes(spark, data_dir):
-    path = folder(data_dir)
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_pack_envelopes(spark, data_dir, name):
+    path = folder(data_dir, name)
     got = Counter((r["company_name"], r["company_token"], r["ats"], r["segment"], r["snapshot_date"],
                    r["fetched_at"], r["posting_count"],
                    tuple(json.dumps(json.loads(j), sort_keys=True) for j in r["jobs"]))
@@ -81,8 +82,9 @@ def test_payload_field_coverage(spark, data_dir):
     assert got == dict(want)
 
 
-def test_persist_and_capture(spark, data_dir):
-    path = folder(data_dir)
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_persist_and_capture(spark, data_dir, name):
+    path = folder(data_dir, name)
     env = spark.read.parquet(f"{path}/envelopes.parquet").collect()
     stored = spark.read.parquet(f"{path}/payloads.parquet").collect()
     known = {(p["posting_key"], p["payload_hash"]) for p in stored if p["posting_key"] is not None}

@@ -10,7 +10,8 @@ from boardloom.functions.text import html_to_text, strip_unicode_spaces
 from boardloom.operators.classify import title_labels
 from boardloom.operators.skills import match_skills, tag_skills
 
-# (title, seniority, leadership, family); surprising answers are intended.
+# Made-up titles: (title, seniority, leadership, family); surprising answers
+# are intended.
 TITLES = [
     ("Senior Data Engineer", "senior", False, "data engineering"),
     ("Data Analyst I", "entry", False, "analytics"),
@@ -52,6 +53,7 @@ def test_title_labels(spark):
         assert got[title] == (band, lead, family), title
 
 
+# Made-up description fragments and their cleaned text.
 CLEAN = [
     ("&lt;p&gt;a&lt;/p&gt;&lt;p&gt;b&lt;/p&gt;", "a b"),
     ("it&#39;s&nbsp;&quot;ok&quot;", "it's \"ok\""),
@@ -79,6 +81,7 @@ def test_strip_unicode_spaces(spark):
         assert r["got"] == r["want"]
 
 
+# Made-up description texts and the skills they name.
 SKILL_CASES = [
     ("Python, R, SQL", {"Python", "R", "SQL"}),
     ("R&D; excel at writing", set()),

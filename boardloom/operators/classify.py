@@ -76,13 +76,18 @@ DATA_FAMILIES = ["analytics", "analytics engineering", "data engineering", "data
 FAMILY_LABELS = sorted({label for label, _, _ in FAMILY_RULES} | {FAMILY_DEFAULT})
 
 
-def _lower_title(title: Column | str) -> Column:
+def _lower_title(title: Column | str, lowered: bool = False) -> Column:
+    if lowered:
+        return F.col(title) if isinstance(title, str) else title
     return fold_case(title)
 
 
-def seniority_band(title: Column | str = "title") -> Column:
-    """Seniority label of a title; NULL titles are ``unspecified``."""
-    t = _lower_title(title)
+def seniority_band(title: Column | str = "title", lowered: bool = False) -> Column:
+    """Seniority label of a title; NULL titles are ``unspecified``.
+
+    ``lowered`` says the column is already case-folded.
+    """
+    t = _lower_title(title, lowered)
     blocked = t.rlike(word_pattern(NUMERAL_BLOCKERS))
     expr = None
     for i, (label, kind, terms) in enumerate(SENIORITY_RULES):
@@ -93,15 +98,15 @@ def seniority_band(title: Column | str = "title") -> Column:
     return expr.otherwise(SENIORITY_DEFAULT)
 
 
-def is_people_leadership(title: Column | str = "title") -> Column:
+def is_people_leadership(title: Column | str = "title", lowered: bool = False) -> Column:
     """True for titles that manage people; NULL for a NULL title."""
-    t = _lower_title(title)
+    t = _lower_title(title, lowered)
     return t.rlike(word_pattern(LEADERSHIP_INCLUDE)) & ~t.rlike(word_pattern(LEADERSHIP_EXCLUDE))
 
 
-def job_family(title: Column | str = "title") -> Column:
+def job_family(title: Column | str = "title", lowered: bool = False) -> Column:
     """Job family of a title; NULL titles are ``other``."""
-    t = _lower_title(title)
+    t = _lower_title(title, lowered)
     expr = None
     for label, kind, terms in FAMILY_RULES:
         cond = t.rlike(word_pattern(terms, kind))

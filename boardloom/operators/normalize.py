@@ -144,12 +144,14 @@ def payload_versions(payloads: DataFrame, with_text: bool = True) -> DataFrame:
     """
     parsed = _with_fields(spread(payloads.filter(F.col("posting_key").isNotNull())
                                  .select("posting_key", "payload_hash", "payload")))
-    labelled = parsed.select(
+    folded = parsed.withColumn("_title_folded", fold_case(_j("title")))
+    t = F.col("_title_folded")
+    labelled = folded.select(
         "*",
         classify.title_norm(_j("title")).alias("title_norm"),
-        classify.seniority_band(_j("title")).alias("seniority_band"),
-        classify.is_people_leadership(_j("title")).alias("is_people_leadership"),
-        classify.job_family(_j("title")).alias("job_family"))
+        classify.seniority_band(t, lowered=True).alias("seniority_band"),
+        classify.is_people_leadership(t, lowered=True).alias("is_people_leadership"),
+        classify.job_family(t, lowered=True).alias("job_family"))
     attrs = [c for c in PAYLOAD_ATTRIBUTES if with_text or c != "description_text"]
     readings = []
     for vendor, make in VENDOR_ATTRIBUTES.items():

@@ -46,10 +46,14 @@ def latest_date(df: DataFrame, column: str = "snapshot_date") -> Column:
 
 
 def latest_attributes(enriched: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Each posting's row on its latest snapshot date (any one of ties)."""
+    """Each posting's row on its latest snapshot date (any one of ties).
+
+    Rows without a key identify no posting and are left out: their latest
+    row would be an arbitrary one of many postings.
+    """
     columns = columns or ENRICHED_COLUMNS
     rest = [c for c in columns if c != "posting_key"]
-    return (enriched.groupBy("posting_key")
+    return (enriched.filter(F.col("posting_key").isNotNull()).groupBy("posting_key")
             .agg(F.max_by(F.struct(*rest), F.col("snapshot_date")).alias("_row"))
             .select("posting_key", *[F.col(f"_row.{c}").alias(c) for c in rest]))
 

@@ -1 +1 @@
-SELECT * FROM latest_rows
+SELECT * FROM latest_rows WHERE posting_key IS NOT NULL

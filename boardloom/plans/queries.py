@@ -50,6 +50,7 @@ def _seeded_store(spark: SparkSession, folder: str, name: str) -> tuple[str, str
 # ---- landing and store ----
 
 def pack_envelopes(spark, folder):
+    """Envelopes from the fetched responses, landed as JSON files and read back."""
     st = Store(spark, folder)
     path = f"{new_work_dir(spark, 'envelopes')}/landing"
     landing.write_envelopes(landing.pack_envelopes(st.responses, st.boards), path)
@@ -58,107 +59,129 @@ def pack_envelopes(spark, folder):
 
 
 def board_coverage(spark, folder):
+    """Per landed day: registry boards, boards landed and skipped, postings, majority flag."""
     st = Store(spark, folder)
     return landing.board_coverage(st.boards, st.envelopes)
 
 
 def read_envelopes(spark, folder):
+    """The envelope table scanned with the fixed seven-column schema."""
     return landing.read_envelopes(spark, f"{folder.rstrip('/')}/envelopes.parquet", "parquet")
 
 
 def explode_postings(spark, folder):
+    """One observation per listed posting, with its key and content hash."""
     return landing.explode_postings(Store(spark, folder).envelopes)
 
 
 def payload_quarantine(spark, folder):
+    """Landed postings that cannot be keyed, written apart from the store."""
     rows = landing.payload_quarantine(Store(spark, folder).envelopes)
     return _written(rows, spark, "quarantine")
 
 
 def payload_field_coverage(spark, folder):
+    """Per vendor and staged field: postings and how many lack the field."""
     return landing.payload_field_coverage(Store(spark, folder).envelopes)
 
 
 def write_snapshot(spark, folder):
+    """The store after replacing the snapshot days landed in the envelopes."""
     _, store = _seeded_store(spark, folder, "write-snapshot")
     S.write_snapshot(Store(spark, folder).envelopes, store)
     return S.read_store_snapshots(spark, store)
 
 
 def new_payloads(spark, folder):
+    """Landed payload versions the store does not hold yet."""
     st = Store(spark, folder)
     return S.new_payloads(landing.explode_postings(st.envelopes), st.payloads)
 
 
 def persist_history(spark, folder):
+    """Persist all landed days into a copy of the store; postings and new versions per day."""
     _, store = _seeded_store(spark, folder, "persist")
     return S.persist_history(Store(spark, folder).envelopes, store)
 
 
 def daily_capture(spark, folder):
+    """Land one fetch day's responses and persist them; the day's landing statistics."""
     work, store = _seeded_store(spark, folder, "capture")
     st = Store(spark, folder)
     return capture.daily_capture(spark, st.responses, st.boards, store, f"{work}/landing")
 
 
 def stream_persist_envelopes(spark, folder):
+    """Stream the envelopes into a copy of the store; the snapshot rows of streamed days."""
     work, store = _seeded_store(spark, folder, "stream-persist")
     streams.persist_envelope_stream(spark, streams.envelope_stream(spark, folder), store, work)
     return streams.streamed_snapshot_rows(spark, store, work)
 
 
 def stream_open_postings_by_company(spark, folder):
+    """Stream the snapshot rows; listings and distinct postings per day and company."""
     work = new_work_dir(spark, "stream-counts")
     streams.count_snapshot_stream(spark, streams.snapshot_stream(spark, folder), work)
     return streams.open_postings_by_company(spark, work)
 
 
 def rehydrate(spark, folder):
+    """Raw postings: each snapshot row with the payload version it names."""
     return _wh(spark, folder).raw
 
 
 def reconcile_store(spark, folder):
+    """One row checking that every snapshot row finds exactly one payload version."""
     st = Store(spark, folder)
     return history.reconcile_store(st.snapshots, st.payloads)
 
 
 def store_summary(spark, folder):
+    """Rows, companies, days, first and last day of the raw postings."""
     return history.store_summary(_wh(spark, folder).raw)
 
 
 def daily_store_stats(spark, folder):
+    """Per stored day: postings listed and payload versions first stored."""
     st = Store(spark, folder)
     return history.daily_store_stats(st.snapshots, st.payloads)
 
 
 def posting_versions(spark, folder):
+    """When each content version of each posting was live, numbered in order."""
     return history.posting_versions(Store(spark, folder).snapshots)
 
 
 def duplicate_listings(spark, folder):
+    """(day, posting) pairs a board listed more than once."""
     return history.duplicate_listings(Store(spark, folder).snapshots)
 
 
 def orphan_snapshots(spark, folder):
+    """Snapshot rows that name no stored payload version."""
     st = Store(spark, folder)
     return history.orphan_snapshots(st.snapshots, st.payloads)
 
 
 def content_churn_by_company(spark, folder):
+    """Per company: postings, edited postings and content versions."""
     return history.content_churn_by_company(Store(spark, folder).snapshots)
 
 
 # ---- staging and enrichment ----
 
 def normalize_greenhouse(spark, folder):
+    """Greenhouse raw postings in the staging shape."""
     return _wh(spark, folder).stg_greenhouse
 
 
 def normalize_ashby(spark, folder):
+    """Ashby raw postings in the staging shape."""
     return _wh(spark, folder).stg_ashby
 
 
 def html_to_text(spark, folder):
+    """Cleaned description text of every payload with a content field."""
     payloads = Store(spark, folder).payloads
     has_content = F.array_contains(F.json_object_keys("payload"), "content")
     return (payloads.filter(F.coalesce(has_content, F.lit(False)))
@@ -167,10 +190,12 @@ def html_to_text(spark, folder):
 
 
 def union_sources(spark, folder):
+    """Both vendors' staging rows in one table."""
     return _wh(spark, folder).union
 
 
 def assign_requisitions(spark, folder):
+    """Role key of every staged posting-day."""
     return _wh(spark, folder).union.select(
         "posting_key", "snapshot_date", "company_token", "title",
         classify.requisition_key().alias("requisition_key"))
@@ -181,74 +206,90 @@ def _titles(spark, folder) -> DataFrame:
 
 
 def classify_seniority(spark, folder):
+    """Seniority band of every distinct staged title."""
     return classify.classify_seniority(_titles(spark, folder))
 
 
 def flag_leadership(spark, folder):
+    """People-leadership flag of every distinct staged title."""
     return classify.flag_leadership(_titles(spark, folder))
 
 
 def classify_job_family(spark, folder):
+    """Job family of every distinct staged title."""
     return classify.classify_job_family(_titles(spark, folder))
 
 
 def enrich_postings(spark, folder):
+    """Staging rows with role key, seniority, leadership flag and job family."""
     return _wh(spark, folder).enriched
 
 
 def title_changes(spark, folder):
+    """Days on which a posting's title changed, with old and new title."""
     return analytics.title_changes(_wh(spark, folder).enriched_thin)
 
 
 # ---- marts ----
 
 def latest_attributes(spark, folder):
+    """Each posting's row on its latest snapshot day."""
     return M.latest_attributes(_wh(spark, folder).enriched)
 
 
 def posting_lifecycle(spark, folder):
+    """First and last day seen and days observed per posting."""
     return _wh(spark, folder).lifecycle
 
 
 def dim_posting(spark, folder):
+    """The posting dimension, written as a table and read back."""
     return _written(M.dim_posting(_wh(spark, folder).enriched_thin), spark, "dim_posting")
 
 
 def dim_company(spark, folder):
+    """The company dimension of the latest day, written as a table and read back."""
     return _written(M.dim_company(_wh(spark, folder).enriched_thin), spark, "dim_company")
 
 
 def fct_posting_snapshot(spark, folder):
+    """The daily posting fact with role weights, written by day and read back."""
     return _written(M.fct_posting_snapshot(_wh(spark, folder).enriched_thin), spark,
                     "fct_posting_snapshot", "snapshot_date")
 
 
 def fct_posting_skill(spark, folder):
+    """The skill bridge, written by day and read back."""
     wh = _wh(spark, folder)
     bridge = K.fct_posting_skill(wh.snapshots, wh.payloads, wh.taxonomy_rows)
     return _written(bridge, spark, "fct_posting_skill", "snapshot_date")
 
 
 def company_history(spark, folder):
+    """The company hiring profile for every stored day."""
     return M.company_history(_wh(spark, folder).enriched_thin)
 
 
 def warehouse_build(spark, folder):
+    """The daily warehouse job: build, check and (if clean) publish the marts."""
     st = Store(spark, folder)
     return W.build_warehouse(spark, st.snapshots, st.payloads, st.skills,
                              new_work_dir(spark, "warehouse"))
 
 
 def publish_marts(spark, folder):
+    """Write the marts as tables and register marts and staging by name."""
     return W.publish(spark, _wh(spark, folder), f"{new_work_dir(spark, 'published')}/marts")
 
 
 def rebuild_as_of(spark, folder, as_of=AS_OF_DEFAULT):
+    """The posting dimension of the warehouse as it was on a past day."""
     built = W.write_marts(_wh(spark, folder, as_of), f"{new_work_dir(spark, 'as-of')}/{as_of}")
     return built["dim_posting"].select(*M.DIM_POSTING_COLUMNS)
 
 
 def upsert_dim_posting(spark, folder, start=UPSERT_START):
+    """The posting dimension maintained by merging one day at a time."""
     return incremental.upsert_dim_posting(spark, _wh(spark, folder).enriched_thin, start,
                                           new_work_dir(spark, "dim-posting"))
 
@@ -256,159 +297,195 @@ def upsert_dim_posting(spark, folder, start=UPSERT_START):
 # ---- checks ----
 
 def check_columns(spark, folder):
+    """Violation counts of the declared column rules."""
     return _wh(spark, folder).check_columns()
 
 
 def check_invariants(spark, folder):
+    """Violation counts of the three table rules."""
     return _wh(spark, folder).check_invariants()
 
 
 def check_not_null(spark, folder):
+    """Posting dimension rows without a title."""
     return quality.not_null(_wh(spark, folder).dim_posting, "title") \
         .select("posting_key", "company_token", "last_seen_date")
 
 
 def check_unique(spark, folder):
+    """Taxonomy skill names held by more than one row."""
     return quality.unique(Store(spark, folder).skills, "skill")
 
 
 def check_accepted_values(spark, folder):
+    """Taxonomy confidence values outside the accepted list."""
     return quality.accepted_values(Store(spark, folder).skills, "confidence",
                                    quality.ACCEPTED_CONFIDENCE)
 
 
 def check_relationships(spark, folder):
+    """Postings whose company is missing from the company dimension."""
     wh = _wh(spark, folder)
     return quality.relationships(wh.dim_posting, "company_token", wh.dim_company) \
         .select("posting_key", "company_token")
 
 
 def check_posting_grain(spark, folder):
+    """(posting, day) pairs repeated in the daily fact."""
     return quality.grain(_wh(spark, folder).fct_posting_snapshot, ["posting_key", "snapshot_date"])
 
 
 def check_skill_grain(spark, folder):
+    """(posting, skill, day) triples repeated in the skill bridge."""
     return quality.grain(_wh(spark, folder).fct_posting_skill,
                          ["posting_key", "skill", "snapshot_date"])
 
 
 def check_requisition_weights(spark, folder):
+    """(day, role) groups whose weights do not sum to one."""
     return quality.requisition_weights(_wh(spark, folder).fct_posting_snapshot)
 
 
 # ---- reports ----
 
 def open_postings(spark, folder, scope="history"):
+    """The listing of open postings with their skills."""
     wh = _wh(spark, folder)
     return reports.open_postings(wh.dim_posting, wh.fct_posting_skill, scope)
 
 
 def export_listing(spark, folder):
+    """The listing exported as JSON records and CSV; the JSON read back."""
     return site.export_listing(open_postings(spark, folder), new_work_dir(spark, "export"))
 
 
 def site_build(spark, folder):
+    """Publish the marts, then write the site's data sets; rows per data set."""
     work = new_work_dir(spark, "site")
     W.publish(spark, _wh(spark, folder), f"{work}/marts")
     return site.build_site(spark, f"{work}/marts", f"{work}/data")
 
 
 def top_skills(spark, folder, k=16):
+    """The k skills with the most bridge rows over all days."""
     return reports.top_skills(_wh(spark, folder).fct_posting_skill, k)
 
 
 def top_skills_open(spark, folder, k=16):
+    """The k skills with the most bridge rows on the latest day."""
     return reports.top_skills(_wh(spark, folder).fct_posting_skill, k, "open")
 
 
 def skill_counts(spark, folder):
+    """Bridge rows per matched skill over all days."""
     return reports.skill_counts(_wh(spark, folder).fct_posting_skill)
 
 
 def skill_counts_open(spark, folder):
+    """Bridge rows per skill on the latest day."""
     return reports.skill_counts(_wh(spark, folder).fct_posting_skill, "open")
 
 
 def market_summary(spark, folder):
+    """Headline numbers of the latest day."""
     wh = _wh(spark, folder)
     return reports.market_summary(wh.dim_posting, wh.dim_company, wh.fct_posting_snapshot)
 
 
 def family_counts(spark, folder):
+    """Open postings per job family, largest first."""
     return reports.family_counts(_wh(spark, folder).dim_posting)
 
 
 def company_ranking(spark, folder, k=12):
+    """The k companies with the most open postings."""
     return reports.company_ranking(_wh(spark, folder).dim_company, k)
 
 
 def search_postings(spark, folder, **filters):
+    """A page of the listing under optional filters and a sort key."""
     return reports.search_postings(open_postings(spark, folder), **filters)
 
 
 def seniority_levels(spark, folder):
+    """Seniority levels among open postings, in ladder order."""
     return reports.seniority_levels(_wh(spark, folder).dim_posting)
 
 
 # ---- analytics ----
 
 def skill_demand_by_day(spark, folder):
+    """Distinct postings and companies asking for each skill, per day."""
     return analytics.skill_demand_by_day(_wh(spark, folder).fct_posting_skill)
 
 
 def requisition_demand_by_day(spark, folder):
+    """Postings and roles per day, company and job family."""
     return analytics.requisition_demand_by_day(_wh(spark, folder).fct_posting_snapshot)
 
 
 def postings_opened_closed_by_day(spark, folder):
+    """Per day: postings listed, newly opened and closed."""
     wh = _wh(spark, folder)
     return analytics.postings_opened_closed_by_day(wh.enriched_thin, wh.lifecycle)
 
 
 def reopened_postings(spark, folder):
+    """Postings missing on some days between first and last sighting."""
     return analytics.reopened_postings(_wh(spark, folder).lifecycle)
 
 
 def family_seniority_matrix(spark, folder):
+    """Open postings per job family, one column per seniority band."""
     return analytics.family_seniority_matrix(_wh(spark, folder).dim_posting)
 
 
 def skill_cooccurrence(spark, folder):
+    """Skill pairs asked for together in postings of the latest day."""
     return analytics.skill_cooccurrence(_wh(spark, folder).fct_posting_skill)
 
 
 def skill_share_by_family(spark, folder):
+    """Share of each family's open postings asking for each skill."""
     wh = _wh(spark, folder)
     return analytics.skill_share_by_family(wh.fct_posting_skill, wh.fct_posting_snapshot)
 
 
 def pay_disclosure_by_segment(spark, folder):
+    """Open postings disclosing pay, by segment and vendor."""
     return analytics.pay_disclosure_by_segment(_wh(spark, folder).dim_posting)
 
 
 def remote_share_by_family(spark, folder):
+    """Remote share of open postings per job family."""
     return analytics.remote_share_by_family(_wh(spark, folder).dim_posting)
 
 
 def requisition_fanout(spark, folder):
+    """Postings and locations per role on the latest day."""
     return analytics.requisition_fanout(_wh(spark, folder).enriched_thin)
 
 
 def time_to_close_by_family(spark, folder):
+    """Closed postings, mean, lower median and longest time open per family."""
     return analytics.time_to_close_by_family(_wh(spark, folder).dim_posting)
 
 
 def days_open_quantiles(spark, folder):
+    """Sketch-based 50th and 90th percentile of time open per family."""
     return analytics.days_open_quantiles(_wh(spark, folder).dim_posting)
 
 
 def approx_distinct_postings_per_skill(spark, folder):
+    """Sketch estimate of distinct postings per skill over all days."""
     return analytics.approx_distinct_postings_per_skill(_wh(spark, folder).fct_posting_skill)
 
 
 def board_listing_changes(spark, folder):
+    """Per board and landed day: listings and the change since its last landed day."""
     return analytics.board_listing_changes(Store(spark, folder).snapshots)
 
 
 def skill_trend_by_week(spark, folder):
+    """Distinct postings per skill and week, with the change on the week before."""
     return analytics.skill_trend_by_week(_wh(spark, folder).fct_posting_skill)

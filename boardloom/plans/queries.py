@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from boardloom.functions.text import html_to_text as clean_html
 from boardloom.operators import analytics, classify, marts as M, quality, reports
 from boardloom.operators import skills as K
-from boardloom.operators.normalize import STAGING_COLUMNS
 from boardloom.plans import capture, incremental, site, warehouse as W
 from boardloom.session import new_work_dir
 from boardloom.sources import history, landing, store as S

@@ -12,7 +12,6 @@ import json
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boardloom.operators import marts, normalize, quality, skills
 from boardloom.plans.concurrent import run_all

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boardloom.functions.regex import guard_literals, to_java
 from boardloom.functions.text import html_to_text, strip_unicode_spaces
 from boardloom.operators.classify import title_labels
-from boardloom.operators.skills import match_skills, tag_skills
+from boardloom.operators.skills import match_skills
 
 # Made-up titles: (title, seniority, leadership, family); surprising answers
 # are intended.

@@ -70,11 +70,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Store:
-    """The tables of one folder, read lazily by name."""
+    """The tables of one folder, read lazily by name.
+
+    Every job computes in UTC: times without an offset are UTC, and a
+    posting's publish day is its UTC date. The session's zone is set to
+    UTC here so results do not depend on where the session runs.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)

@@ -26,7 +26,7 @@ UNKNOWN = "und"
 
 
 def learn(docs: DataFrame, passages: int = PASSAGES) -> dict[str, bytes]:
-    """A dictionary for each non-null ``lang`` of ``docs``, of at most ``passages`` passages.
+    """A dictionary for each non-null ``lang`` of ``docs``, of at most ``passages`` passages, commonest first.
 
     The documents are chosen by the hash of their id, one for each of
     ``passages`` ranges, so the sample has the same bound at every size and
@@ -35,14 +35,16 @@ def learn(docs: DataFrame, passages: int = PASSAGES) -> dict[str, bytes]:
     known = docs.filter("lang is not null and doc_id is not null")
     at = F.xxhash64("doc_id")
     ids = (known.groupBy("lang", F.pmod(at, F.lit(passages)).alias("range"))
-           .agg(F.min(F.struct(at.alias("hash"), "doc_id")).alias("first"))
-           .select("range", F.col("first.doc_id").alias("doc_id")))
+           .agg(F.min(F.struct(at.alias("hash"), "doc_id")).alias("first"), F.count(F.lit(1)).alias("n"))
+           .select("range", "n", F.col("first.doc_id").alias("doc_id")))
     chosen = known.select("doc_id", "lang", F.coalesce(F.substring("text", 1, PASSAGE_CHARS), F.lit("")).alias("passage"))
-    found = chosen.join(F.broadcast(ids), "doc_id").select("lang", "range", "passage").collect()
+    found = chosen.join(F.broadcast(ids), "doc_id").select("lang", "range", "n", "passage").collect()
     texts: dict[str, list[str]] = {}
     for row in sorted(found):
         texts.setdefault(row["lang"], []).append(row["passage"])
-    return {lang: "\n".join(parts).lower().encode() for lang, parts in sorted(texts.items())}
+    rows = {lang: sum(r["n"] for r in found if r["lang"] == lang) for lang in texts}
+    common = sorted(texts, key=lambda lang: (-rows[lang], lang))
+    return {lang: "\n".join(texts[lang]).lower().encode() for lang in common}
 
 
 @lru_cache(maxsize=2)
@@ -75,9 +77,10 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: floa
     A text that is null or has no letter is ``und`` with score 0, and so is
     every text if no language was learned. ``sure`` is false where the two
     best languages are closer than ``least_margin``; such an answer is
-    better rejected. Of equal sizes, the first language by name wins.
+    better rejected. Of equal sizes, the first of
+    ``dictionaries`` wins.
     """
-    known = tuple(sorted(dictionaries.items()))
+    known = tuple(dictionaries.items())
 
     def rows(batch: dict[str, list]) -> dict[str, list]:
         found = [classify(t, known) for t in batch["text"]]

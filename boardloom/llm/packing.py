@@ -9,7 +9,9 @@ among the pieces of its length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -22,9 +24,11 @@ from boardloom.llm.bin_plan import plan_bins
 from boardloom.llm.common import map_texts, numbered, written
 
 SEQUENCE_TOKENS = 4096
-END_ID = 1
+#: Id 1 ends each document.
+END = (1).to_bytes(4, "little")
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
+MARK_AT_END = re.compile(r"[,.](?=\s)(?<=[^\W_].)")
 
 
 def default_tokenizer() -> str:
@@ -32,30 +36,32 @@ def default_tokenizer() -> str:
 
 
 class WordIds(dict):
-    """The ids of each word between blanks, looked up once.
+    """The ids of each word between blanks as 32-bit little-endian numbers, looked up once.
 
     The vocabulary's tokens never span white space, so a text's ids are
-    those of its words in turn.
+    those of its words in turn. Letter case and a comma or full stop after a
+    word are set apart first, where that changes no id: more words are then
+    known already.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+    def __missing__(self, word: str) -> bytes:
+        ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) < 64:
             self[word] = ids
         return ids
 
-    def of(self, text: str | None) -> np.ndarray:
+    def of(self, text: str | None) -> bytes:
         if len(self) > REMEMBERED:
             self.clear()
-        ids: list[int] = []
-        for word in (text or "").replace("\n", " ").split(" "):
-            ids += self[word]
-        ids.append(END_ID)
-        return np.array(ids, dtype="<u4")
+        text = text or ""
+        if text.isascii() or max(text) < "\u0100":  # beyond, lower case may depend on a letter's place
+            text = text.lower()
+        words = MARK_AT_END.sub(r" \g<0>", text).replace("\n", " ").split(" ")
+        return b"".join(map(self.__getitem__, words)) + END
 
 
 @lru_cache(maxsize=2)
@@ -76,10 +82,10 @@ def tokenise(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS, keep
         out: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids_crc32", "ids")}
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
             ids = words.of(text)
-            for start in range(0, len(ids), limit):
-                part = ids[start:start + limit]
-                for key, value in zip(out, (doc_id, start // limit, start, len(part), zlib.crc32(part.tobytes()),
-                                            part.tolist() if keep_ids else None)):
+            for start in range(0, len(ids) // 4, limit):
+                part = ids[4 * start:4 * (start + limit)]
+                for key, value in zip(out, (doc_id, start // limit, start, len(part) // 4, zlib.crc32(part),
+                                            np.frombuffer(part, "<u4").tolist() if keep_ids else None)):
                     out[key].append(value)
         return out
 

@@ -87,7 +87,8 @@ def exact_dedup(docs: DataFrame, digest=sha256) -> DataFrame:
         F.coalesce(F.char_length("text"), F.lit(0)).alias("n_chars"),
         F.monotonically_increasing_id().alias("locator"))
     feed.write.parquet(f"{work}/feed")
-    state = keep_state(spark.readStream.schema(feed.schema).parquet(f"{work}/feed"), work)
+    # Written first: Spark splits a digest with countless copies only where both sides of a join are plain tables.
+    state = written(keep_state(spark.readStream.schema(feed.schema).parquet(f"{work}/feed"), work), "kept-digests")
     return (spark.read.schema(feed.schema).parquet(f"{work}/feed").join(state, "digest")
             .select("doc_id", "keep_id", "group_size",
                     (F.col("locator") == F.col("keep_locator")).alias("kept"), "text_sha256"))

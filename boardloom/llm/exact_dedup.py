@@ -16,8 +16,12 @@ from boardloom.llm.common import written
 from boardloom.session import new_work_dir
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each partition of the state would reserve 4 MB on its executor's disk ahead of need.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -44,14 +48,16 @@ def keep_state(feed: DataFrame, work: str) -> DataFrame:
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{work}/entries/batch={number}")
 
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         (entries.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", f"{work}/state").trigger(availableNow=True)
          .start().awaitTermination())
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     newest = F.max(F.struct("n", "best")).alias("entry")
     return (spark.read.schema(entries.schema).parquet(f"{work}/entries/*")
             .groupBy("digest").agg(newest)

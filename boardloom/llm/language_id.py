@@ -21,7 +21,7 @@ PASSAGES, PASSAGE_CHARS = 128, 2000
 #: Texts are compressed in blocks of so many bytes; in longer ones, a text's own words replace the dictionary's.
 BLOCK = 4096
 LETTER = re.compile(r"[^\W\d_]")
-LEVEL = 3
+LEVEL = 6
 UNKNOWN = "und"
 
 

@@ -109,9 +109,11 @@ def to_java(pattern: str) -> str:
                     i += 1
                 in_class = 1
                 continue
-            in_class += 1
+            out.append("\\[")  # Java would open a nested class
+            i += 1
+            continue
         elif ch == "]" and in_class:
-            in_class -= 1
+            in_class = 0
         elif ch == "$" and not in_class:
             out.append("\\z")
             i += 1
@@ -132,9 +134,7 @@ def _split_top_level(pattern: str) -> list[str] | None:
             continue
         if in_class:
             if ch == "]":
-                in_class -= 1
-            elif ch == "[":
-                in_class += 1
+                in_class = 0
         elif ch == "[":
             in_class = 1
             if i + 1 < n and pattern[i + 1] == "^":
@@ -184,23 +184,16 @@ def _skip_class(branch: str, i: int) -> int:
         i += 1
     if i < n and branch[i] == "]":
         i += 1
-    depth = 1
     while i < n:
-        ch = branch[i]
-        if ch == "\\":
-            i += 2
-            continue
-        if ch == "[":
-            depth += 1
-        elif ch == "]":
-            depth -= 1
-            if depth == 0:
-                return i + 1
-        i += 1
+        if branch[i] == "]":
+            return i + 1
+        i += 2 if branch[i] == "\\" else 1
     return n
 
 
 _LITERAL_ESCAPES = {"t": "\t", "n": "\n", "r": "\r", "f": "\f"}
+#: Escapes that stand for a place or a set of characters and end with their letter.
+_SHORT_ESCAPES = set("bBdDsSwWAzZ")
 
 
 def _branch_literal(branch: str) -> str:
@@ -223,6 +216,8 @@ def _branch_literal(branch: str) -> str:
                 atom = nxt
             elif nxt in _LITERAL_ESCAPES:
                 atom = _LITERAL_ESCAPES[nxt]
+            elif nxt not in _SHORT_ESCAPES:
+                return ""  # such as \x63 or \pL: what follows belongs to the escape
             i += 2
         elif ch == "[":
             i = _skip_class(branch, i)

@@ -215,3 +215,33 @@ def skill_trend_by_week(skill_fact: DataFrame) -> DataFrame:
         F.when(prev_week == F.date_sub("week", 7), prev).otherwise(F.lit(0)).cast("long")
         .alias("previous_postings"),
     ).withColumn("change", F.col("postings") - F.col("previous_postings"))
+
+
+def relisted_postings(enriched: DataFrame, within_days: int = 30) -> DataFrame:
+    """Postings that closed and came back under a new id, for the same role at the same company.
+
+    A posting is relisted by another whose first day is 1 to ``within_days``
+    days after its own last day, where both had the same role on those days.
+    Of several, the earliest is named, then the smallest key. Only the first
+    and last days of postings are joined, by role and by stretches of
+    ``within_days`` days, so a role posted again and again stays cheap.
+    """
+    roles = enriched.filter(F.col("posting_key").isNotNull()).select(
+        "posting_key", "company_token", "requisition_key", "snapshot_date")
+    spans = roles.groupBy("posting_key").agg(
+        F.min("snapshot_date").alias("first_day"), F.max("snapshot_date").alias("last_day"))
+    ends = roles.join(spans, "posting_key").filter(F.col("requisition_key").isNotNull())
+    stretch = lambda day: F.floor(F.unix_date(day) / within_days)
+    closed = (ends.filter("snapshot_date = last_day").distinct()
+              .withColumn("stretch", F.explode(F.array(stretch("last_day"), stretch("last_day") + 1))))
+    opened = (ends.filter("snapshot_date = first_day")
+              .groupBy("requisition_key", stretch("first_day").alias("stretch"), "first_day")
+              .agg(F.min("posting_key").alias("relisted_key")))
+    days = F.date_diff("first_day", "last_day")
+    return (closed.drop("first_day").join(opened, ["requisition_key", "stretch"])
+            .filter(days.between(1, within_days))
+            .groupBy("posting_key", "company_token", F.col("last_day").alias("last_seen_date"))
+            .agg(F.min(F.struct("first_day", "relisted_key")).alias("next"))
+            .select("posting_key", "company_token", "last_seen_date", F.col("next.relisted_key"),
+                    F.col("next.first_day").alias("relisted_date"),
+                    F.date_diff("next.first_day", "last_seen_date").alias("days_between")))

@@ -59,8 +59,8 @@ def latest_attributes(enriched: DataFrame, columns: list[str] | None = None) ->
 
 
 def posting_lifecycle(enriched: DataFrame) -> DataFrame:
-    """First and last day seen and the number of distinct days per posting."""
-    return enriched.groupBy("posting_key").agg(
+    """First and last day seen and the number of distinct days per posting; rows without a key are left out."""
+    return enriched.filter(F.col("posting_key").isNotNull()).groupBy("posting_key").agg(
         F.min("snapshot_date").alias("first_seen_date"),
         F.max("snapshot_date").alias("last_seen_date"),
         F.count_distinct("snapshot_date").alias("snapshots_observed"))

@@ -1,14 +1,12 @@
 """Skill tagging of descriptions against a regex taxonomy.
 
 The taxonomy is a table of ``skill``, ``category``, ``pattern`` and
-``confidence``. It is small by nature (a curated list), so after a size
-check it is compiled on the driver into one projection: for every pattern a
+``confidence``. It is small by nature (a curated list of the same size however
+many postings there are), so it is compiled on the driver into one
+projection: for every pattern a
 ``when(guard AND rlike)`` that yields the skill's row, gathered with
 ``array_compact`` and exploded. The text is lower-cased once per row and
 each regex runs only when one of its guard literals occurs in the text.
-Taxonomies beyond one projection's worth are compiled in chunks whose
-results are unioned, so size changes the number of passes, not
-correctness.
 
 Descriptions are matched once per payload version (``version_skills``)
 and the narrow matches are joined to the posting-days that list them.
@@ -23,9 +21,8 @@ from boardloom.functions.regex import guard_literals, to_java
 from boardloom.functions.text import fold_case
 from boardloom.operators.normalize import VENDORS, payload_versions, staging_key
 
-# Largest taxonomy compiled at all, and patterns per projection.
-MAX_TAXONOMY_ROWS = 20_000
-PATTERNS_PER_PASS = 128
+# Patterns per array; the arrays of one text are joined, so text is read once at any number of patterns.
+PATTERNS_PER_ARRAY = 100
 
 SKILL_FACT_COLUMNS = ["posting_key", "snapshot_date", "company_token", "job_family",
                       "seniority_band", "is_remote", "skill", "skill_category",
@@ -34,11 +31,8 @@ _MATCH_FIELDS = ["skill", "skill_category", "match_confidence"]
 
 
 def load_taxonomy(taxonomy: DataFrame) -> list[dict]:
-    """Collect the taxonomy after checking that it is a bounded lookup table."""
-    rows = taxonomy.select("skill", "category", "pattern", "confidence") \
-        .limit(MAX_TAXONOMY_ROWS + 1).collect()
-    if len(rows) > MAX_TAXONOMY_ROWS:
-        raise ValueError(f"taxonomy has more than {MAX_TAXONOMY_ROWS} rows")
+    """The taxonomy's rows, a curated lookup table, on the driver."""
+    rows = taxonomy.select("skill", "category", "pattern", "confidence").collect()
     return [r.asDict() for r in rows]
 
 
@@ -73,21 +67,12 @@ def match_skills(texts: DataFrame, taxonomy: DataFrame | list[dict],
     lowered = texts.filter(F.col(text_col).isNotNull()) \
         .select(*keep, fold_case(text_col).alias("_text"))
     text = F.col("_text")
-    parts = []
-    for start in range(0, len(entries), PATTERNS_PER_PASS):
-        exprs = [e for e in (_match_expr(text, x) for x in entries[start:start + PATTERNS_PER_PASS])
-                 if e is not None]
-        if not exprs:
-            continue
-        parts.append(lowered.select(*keep, F.explode(F.array_compact(F.array(*exprs))).alias("_m"))
-                     .select(*keep, *[F.col(f"_m.{f}").alias(f) for f in _MATCH_FIELDS]))
-    if not parts:
-        return lowered.select(*keep, *[F.lit(None).cast("string").alias(f) for f in _MATCH_FIELDS]) \
-            .filter(F.lit(False))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    exprs = [e for e in (_match_expr(text, x) for x in entries) if e is not None]
+    none = F.array().cast("array<struct<skill:string,skill_category:string,match_confidence:string>>")
+    arrays = [F.array_compact(F.array(*exprs[i:i + PATTERNS_PER_ARRAY]))
+              for i in range(0, len(exprs), PATTERNS_PER_ARRAY)]
+    return (lowered.select(*keep, F.explode(F.concat(none, *arrays)).alias("_m"))
+            .select(*keep, *[F.col(f"_m.{f}").alias(f) for f in _MATCH_FIELDS]))
 
 
 def tag_skills(enriched: DataFrame, taxonomy: DataFrame | list[dict]) -> DataFrame:

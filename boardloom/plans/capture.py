@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,24 +16,33 @@ class CaptureFailed(RuntimeError):
 
 
 def daily_capture(spark: SparkSession, responses: DataFrame, boards: DataFrame, store: str,
-                  landing: str, fail_on_majority: bool = True) -> DataFrame:
-    """Land one fetch day's responses and persist them into ``store``.
+                  landing: str, fail_on_majority: bool = True, day: dt.date | None = None,
+                  only: list[str] | None = None) -> DataFrame:
+    """Land the responses of one fetch day, or of all, and persist them into ``store``.
+
+    ``only`` names the boards to capture. Running a day again replaces what
+    the boards fetched then; a board whose fetch now fails keeps its earlier
+    files, and other days are not read.
 
     Failed fetches are dropped board by board, so one bad board never stops
     the day. Envelopes are written as JSON and read back, and the hashes
     are those of the text written. Returns one row per fetch day; raises
     ``CaptureFailed`` (after persisting) when most boards were skipped.
     """
-    envelopes = pack_envelopes(responses, boards)
-    write_envelopes(envelopes, landing)
-    landed = read_envelopes(spark, landing)
+    if day is not None:
+        responses = responses.filter(F.col("snapshot_date") == F.lit(day))
+    if only is not None:
+        responses = responses.filter(F.col("company_token").isin(only))
+        boards = boards.filter(F.col("company_token").isin(only))
+    days = {r["snapshot_date"] for r in responses.select("snapshot_date").distinct().collect()}
+    write_envelopes(pack_envelopes(responses, boards), landing)
+    landed = read_envelopes(spark, landing).filter(F.col("snapshot_date").isin(*days))
     persisted = persist_history(landed, store).collect()
     total = boards.count()
     per_day = (landed.groupBy("snapshot_date")
                .agg(F.count_distinct("company_token").alias("boards_landed"),
                     F.sum(F.size("jobs")).cast("long").alias("postings")).collect())
     new = {r["snapshot_date"]: r["new_payloads"] for r in persisted}
-    days = {r["snapshot_date"] for r in responses.select("snapshot_date").distinct().collect()}
     rows = []
     for day in sorted(days):
         stats = next((r for r in per_day if r["snapshot_date"] == day), None)

@@ -1,11 +1,7 @@
 """DuckDB statements of what queries return, used to test the Spark jobs.
 
-Each ``sql/NAME.sql`` file is the final SELECT of one query. By default
-the shared definitions in ``sql/_base.sql`` (raw postings, staging,
-enrichment and the marts) are prefixed as common table expressions; a file
-marked ``-- standalone`` is used as it is, and one containing
-``BASE_CTES`` gets the definitions at that place, after its own.
-Input tables are expected as views under their own names.
+Each ``sql/NAME.sql`` file states one query over the input tables, which are
+expected as views under their own names.
 """
 
 from __future__ import annotations
@@ -15,20 +11,5 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def base_ctes() -> str:
-    return (SQL_DIR / "_base.sql").read_text()
-
-
 def oracle_queries() -> dict[str, str]:
-    base = base_ctes() if (SQL_DIR / "_base.sql").exists() else ""
-    out = {}
-    for path in sorted(SQL_DIR.glob("*.sql")):
-        if path.name.startswith("_"):
-            continue
-        body = path.read_text().strip().rstrip(";")
-        if "BASE_CTES" in body:
-            body = body.replace("BASE_CTES", base)
-        elif "-- standalone" not in body:
-            body = f"WITH {base}\n{body}"
-        out[path.stem] = body
-    return out
+    return {path.stem: path.read_text().strip().rstrip(";") for path in sorted(SQL_DIR.glob("*.sql"))}

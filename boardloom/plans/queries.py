@@ -403,7 +403,8 @@ def company_ranking(spark, folder, k=12):
 
 def search_postings(spark, folder, **filters):
     """A page of the listing under optional filters and a sort key."""
-    return reports.search_postings(open_postings(spark, folder), **filters)
+    wh = _wh(spark, folder)
+    return reports.search_postings(reports.listing(wh.dim_posting, wh.fct_posting_skill), **filters)
 
 
 def seniority_levels(spark, folder):
@@ -488,3 +489,8 @@ def board_listing_changes(spark, folder):
 def skill_trend_by_week(spark, folder):
     """Distinct postings per skill and week, with the change on the week before."""
     return analytics.skill_trend_by_week(_wh(spark, folder).fct_posting_skill)
+
+
+def relisted_postings(spark, folder, within_days=30):
+    """Postings that closed and came back under a new id within so many days."""
+    return analytics.relisted_postings(_wh(spark, folder).enriched, within_days)

@@ -54,9 +54,14 @@ def pack_envelopes(responses: DataFrame, boards: DataFrame) -> DataFrame:
 
 
 def write_envelopes(envelopes: DataFrame, path: str) -> None:
-    """Write envelopes as JSON records, one folder per landed day."""
-    (envelopes.repartition("snapshot_date", "company_token")
-     .write.mode("append").partitionBy("snapshot_date")
+    """Write envelopes as JSON records, one folder per landed day and board.
+
+    A board landed again for a day replaces its folder; boards and days that
+    are not in ``envelopes`` keep theirs. A large board-day takes several files.
+    """
+    (envelopes.hint("rebalance", "snapshot_date", "company_token")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot_date", "company_token")
      .option("ignoreNullFields", "false").option("timestampFormat", JSON_TIMESTAMP_FORMAT)
      .json(path))
 

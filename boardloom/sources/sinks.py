@@ -12,7 +12,7 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     """Write a table as compressed Parquet, replacing what was there."""
     writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
-        df = df.repartition(partition_by)
+        df = df.hint("rebalance", partition_by)
         writer = df.write.mode("overwrite").option("compression", "zstd").partitionBy(partition_by)
     writer.parquet(path)
 

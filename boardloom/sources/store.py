@@ -42,7 +42,7 @@ def read_store_payloads(spark: SparkSession, store: str) -> DataFrame:
 
 def _write_snapshot_days(rows: DataFrame, store: str) -> None:
     (rows.select(*SNAPSHOT_COLUMNS)
-     .repartition("snapshot_date")
+     .repartitionByRange("snapshot_date", "company_token", "posting_id")
      .sortWithinPartitions("snapshot_date", "company_token", "posting_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "zstd").partitionBy("snapshot_date")
@@ -51,8 +51,7 @@ def _write_snapshot_days(rows: DataFrame, store: str) -> None:
 
 def _append_payloads(rows: DataFrame, store: str) -> None:
     (rows.select(*PAYLOAD_COLUMNS)
-     .repartition("first_seen_date")
-     .sortWithinPartitions("first_seen_date", "posting_key", "payload_hash")
+     .hint("rebalance", "first_seen_date")
      .write.mode("append").option("compression", "zstd").partitionBy("first_seen_date")
      .parquet(payloads_path(store)))
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from boardloom.sources.landing import explode_postings
-from boardloom.sources.store import (_append_payloads, _write_snapshot_days, new_payloads,
+from boardloom.sources.store import (_append_payloads, _write_snapshot_days, clear_snapshot_days, new_payloads,
                                      read_store_payloads, read_store_snapshots)
 from boardloom.sources.tables import ENVELOPES, PAYLOAD_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOTS
 
@@ -30,9 +30,11 @@ def _read_log(spark: SparkSession, log: str) -> DataFrame:
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, name_glob: str | None = None,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream, with a fixed schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(folder)
@@ -77,6 +79,9 @@ def persist_envelope_stream(spark: SparkSession, envelopes: DataFrame, store: st
         days = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
         day_rows = logged.filter(F.col("snapshot_date").isin(days)).select(*SNAPSHOT_COLUMNS)
         _write_snapshot_days(day_rows.checkpoint(eager=True), store)
+        # A day landed again without any posting keeps none of its old rows.
+        kept = {r[0] for r in day_rows.select("snapshot_date").distinct().collect()}
+        clear_snapshot_days(spark, store, [d for d in days if d not in kept])
 
     _run(envelopes, handle, f"{work}/checkpoint")
 

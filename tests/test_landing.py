@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 from collections import Counter
@@ -121,3 +122,36 @@ def test_persist_and_capture(spark, data_dir, name):
     assert row["postings"] == sum(e[6] * n for e, n in packed.items())
     assert row["majority_failed"] == ((boards - len(landed)) * 2 > boards)
     assert 0 <= row["new_payloads"] <= row["postings"]
+
+
+# Boards and fetches made up for the test.
+def fetched(spark, day, bodies):
+    from boardloom.sources.tables import RESPONSES
+    rows = [(token, day, 200 if body else 500, body, dt.datetime(2026, 1, 9)) for token, body in bodies.items()]
+    return spark.createDataFrame(rows, RESPONSES)
+
+
+def test_capture_again_and_on_the_next_day(spark, tmp_path):
+    from boardloom.plans.capture import CaptureFailed, daily_capture
+    from boardloom.sources.store import read_store_snapshots
+    from boardloom.sources.tables import BOARDS
+    boards = spark.createDataFrame([(t, t, "greenhouse", None) for t in "ab"], BOARDS)
+    store, landing = str(tmp_path / "store"), str(tmp_path / "landing")
+    jobs = lambda *ids: json.dumps({"jobs": [{"id": i, "title": "t"} for i in ids]})
+    day, after = dt.date(2026, 1, 5), dt.date(2026, 1, 6)
+
+    def capture(when, **bodies):
+        return daily_capture(spark, fetched(spark, when, bodies), boards, store, landing).collect()
+
+    def stored():
+        rows = read_store_snapshots(spark, store).collect()
+        return sorted((str(r["snapshot_date"]), r["posting_key"]) for r in rows)
+
+    capture(day, a=jobs(1, 2), b=jobs(7))
+    assert stored() == [("2026-01-05", "a:1"), ("2026-01-05", "a:2"), ("2026-01-05", "b:7")]
+    capture(day, a=jobs(1), b=None)  # b keeps what it landed before
+    assert stored() == [("2026-01-05", "a:1"), ("2026-01-05", "b:7")]
+    rows = capture(after, a=jobs(1), b=jobs(7, 8))
+    assert [(r["snapshot_date"], r["postings"], r["new_payloads"]) for r in rows] == [(after, 3, 1)]
+    with pytest.raises(CaptureFailed):
+        capture(dt.date(2026, 1, 7), a=None, b=None)

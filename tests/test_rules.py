@@ -135,3 +135,12 @@ def test_java_dialect_boundaries(spark):
     df = spark.createDataFrame([(to_java(p), t, w) for p, t, w in pats], "p string, t string, w boolean")
     for r in df.select("w", F.expr("t rlike p").alias("got")).collect():
         assert r["got"] == r["w"]
+
+
+def test_patterns_apply_as_written_at_any_number(spark):
+    patterns = [r"\x63afe", r"[[(]r\b", r"\pL+caf", "nothing"] + [f"word{i}x" for i in range(300)]
+    taxonomy = [{"skill": p, "category": "c", "pattern": p, "confidence": "high"} for p in patterns]
+    texts = spark.createDataFrame([(1, "a cafe (r decaf word299x")], "id int, description_text string")
+    found = match_skills(texts, taxonomy)
+    assert {r["skill"] for r in found.collect()} == {r"\x63afe", r"[[(]r\b", r"\pL+caf", "word299x"}
+    assert found._jdf.queryExecution().executedPlan().toString().count("Generate") == 1

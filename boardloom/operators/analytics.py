@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardloom.functions.numeric import pct
@@ -13,6 +13,9 @@ from boardloom.operators.marts import latest_date
 PERCENTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
+# A pay range: two amounts of one currency, such as "$120K - $150K" or "€1,200.50–€1,400".
+_AMOUNT = r"((?:\d{1,3}(?:,\d{3})+|\d+)(?:\.\d+)?+)([Kk]?+)(?![\p{L}\d])"
+PAY_RANGE = rf"([$€£]){_AMOUNT}[\s\u00a0]*[-–][\s\u00a0]*\1{_AMOUNT}"
 
 
 def skill_demand_by_day(skill_fact: DataFrame) -> DataFrame:
@@ -245,3 +248,62 @@ def relisted_postings(enriched: DataFrame, within_days: int = 30) -> DataFrame:
             .select("posting_key", "company_token", "last_seen_date", F.col("next.relisted_key"),
                     F.col("next.first_day").alias("relisted_date"),
                     F.date_diff("next.first_day", "last_seen_date").alias("days_between")))
+
+
+def posting_events(snapshots: DataFrame) -> DataFrame:
+    """When each posting opened, was edited, closed and reopened.
+
+    Days are compared within a board's own stored days, so a day on which
+    the board was skipped closes nothing. A posting is edited when its set
+    of content versions differs from that of the day it was last listed.
+    """
+    by_board = Window.partitionBy("company_token").orderBy("snapshot_date")
+    days = snapshots.select("company_token", "snapshot_date").distinct().select(
+        "company_token", "snapshot_date",
+        F.lag("snapshot_date").over(by_board).alias("board_before"),
+        F.lead("snapshot_date").over(by_board).alias("board_next"))
+    listed = (snapshots.filter(F.col("posting_key").isNotNull())
+              .groupBy("company_token", "posting_key", "snapshot_date")
+              .agg(F.array_sort(F.collect_set("payload_hash")).alias("versions")))
+    by_posting = Window.partitionBy("company_token", "posting_key").orderBy("snapshot_date")
+    steps = listed.join(days, ["company_token", "snapshot_date"]).select(
+        "*", F.lag("snapshot_date").over(by_posting).alias("before"),
+        F.lag("versions").over(by_posting).alias("versions_before"),
+        F.lead("snapshot_date").over(by_posting).alias("next"))
+
+    day, before = F.col("snapshot_date"), F.col("before")
+
+    def event(name: str, happened: Column, date: Column, previous: Column) -> Column:
+        return F.when(happened, F.struct(date.alias("event_date"), F.lit(name).alias("event"),
+                                         previous.alias("previous_date")))
+
+    events = F.array_compact(F.array(
+        event("opened", before.isNull(), day, before),
+        event("reopened", before < F.col("board_before"), day, before),
+        event("edited", F.col("versions") != F.col("versions_before"), day, before),
+        event("closed", F.col("board_next").isNotNull() & ~F.col("next").eqNullSafe(F.col("board_next")),
+              F.col("board_next"), day)))
+    return steps.select("company_token", "posting_key", F.inline(events))
+
+
+def pay_by_role(dim_posting: DataFrame) -> DataFrame:
+    """Median pay range of open postings by job family, seniority, currency and period.
+
+    The first range in a pay summary counts; postings without one are left
+    out. Amounts are yearly unless the text speaks of hours.
+    """
+    pay = F.col("compensation_summary")
+
+    def amount(digits: int) -> Column:
+        """The exact number that the digits and an optional K for thousands state."""
+        number = F.replace(F.regexp_extract(pay, PAY_RANGE, digits), F.lit(","), F.lit(""))
+        thousands = F.when(F.regexp_extract(pay, PAY_RANGE, digits + 1) != "", "e3").otherwise("")
+        return F.concat(number, thousands).cast("double")
+
+    offers = dim_posting.filter(F.col("is_open") & pay.rlike(PAY_RANGE)).select(
+        "job_family", "seniority_band", F.regexp_extract(pay, PAY_RANGE, 1).alias("currency"),
+        F.when(F.lower(pay).contains("hour"), "hour").otherwise("year").alias("period"),
+        amount(2).alias("low"), amount(4).alias("high"))
+    return offers.groupBy("job_family", "seniority_band", "currency", "period").agg(
+        F.count(F.lit(1)).alias("postings"), F.median("low").alias("median_low"),
+        F.median("high").alias("median_high"))

@@ -494,3 +494,13 @@ def skill_trend_by_week(spark, folder):
 def relisted_postings(spark, folder, within_days=30):
     """Postings that closed and came back under a new id within so many days."""
     return analytics.relisted_postings(_wh(spark, folder).enriched, within_days)
+
+
+def posting_events(spark, folder):
+    """Change feed: when each posting opened, was edited, closed and reopened."""
+    return analytics.posting_events(Store(spark, folder).snapshots)
+
+
+def pay_by_role(spark, folder):
+    """Median pay ranges of open postings, by job family and seniority."""
+    return analytics.pay_by_role(_wh(spark, folder).dim_posting)

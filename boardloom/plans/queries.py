@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from boardloom.functions.text import html_to_text as clean_html
 from boardloom.operators import analytics, classify, marts as M, quality, reports
 from boardloom.operators import skills as K
-from boardloom.plans import capture, incremental, site, warehouse as W
+from boardloom.plans import capture, incremental, refresh, repair, site, warehouse as W
 from boardloom.session import new_work_dir
 from boardloom.sources import history, landing, store as S
 from boardloom.sources.sinks import write_table
@@ -26,6 +26,7 @@ from boardloom.streaming import jobs as streams
 
 AS_OF_DEFAULT = dt.date(2026, 11, 15)
 UPSERT_START = dt.date(2026, 11, 20)
+RECAPTURE_DAY = dt.date(2026, 12, 1)
 
 
 def _wh(spark: SparkSession, folder: str, as_of=None) -> W.Warehouse:
@@ -38,14 +39,6 @@ def _written(df: DataFrame, spark: SparkSession, name: str, partition_by: str |
     return spark.read.parquet(path).select(*df.columns)
 
 
-def _seeded_store(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
-    """A fresh store seeded with the folder's snapshots and payloads."""
-    work = new_work_dir(spark, name)
-    st = Store(spark, folder)
-    S.import_store(st.snapshots, st.payloads, f"{work}/store")
-    return work, f"{work}/store"
-
-
 # ---- landing and store ----
 
 def pack_envelopes(spark, folder):
@@ -86,8 +79,9 @@ def payload_field_coverage(spark, folder):
 
 def write_snapshot(spark, folder):
     """The store after replacing the snapshot days landed in the envelopes."""
-    _, store = _seeded_store(spark, folder, "write-snapshot")
-    S.write_snapshot(Store(spark, folder).envelopes, store)
+    st, store = Store(spark, folder), f"{new_work_dir(spark, 'write-snapshot')}/store"
+    S.write_snapshot_days(st.snapshots, store)
+    S.write_snapshot(st.envelopes, store)
     return S.read_store_snapshots(spark, store)
 
 
@@ -98,22 +92,41 @@ def new_payloads(spark, folder):
 
 
 def persist_history(spark, folder):
-    """Persist all landed days into a copy of the store; postings and new versions per day."""
-    _, store = _seeded_store(spark, folder, "persist")
-    return S.persist_history(Store(spark, folder).envelopes, store)
+    """Persist all landed days beside the stored ones; postings and new versions per day."""
+    st = Store(spark, folder)
+    return S.persist_history(st.envelopes, f"{new_work_dir(spark, 'persist')}/store", st.payloads)
 
 
 def daily_capture(spark, folder):
     """Land one fetch day's responses and persist them; the day's landing statistics."""
-    work, store = _seeded_store(spark, folder, "capture")
+    work, st = new_work_dir(spark, "capture"), Store(spark, folder)
+    return capture.daily_capture(spark, st.responses, st.boards, f"{work}/store", f"{work}/landing",
+                                 stored_elsewhere=st.payloads)
+
+
+def recapture_boards(spark, folder, only="greenhouse", day=RECAPTURE_DAY):
+    """Land chosen boards again for one day and store it anew; the day's stored rows."""
+    work, st = new_work_dir(spark, "recapture"), Store(spark, folder)
+    today = F.col("snapshot_date") == F.lit(day)
+    S.write_snapshot_days(st.snapshots.filter(today), f"{work}/store")
+    landing.write_envelopes(st.envelopes.filter(today), f"{work}/landing")
+    rows = capture.recapture_boards(spark, st.responses, st.boards, f"{work}/store", f"{work}/landing", day, only,
+                                    st.payloads)
+    return rows.drop("payload_hash")
+
+
+def repair_store(spark, folder):
+    """Recover lost payload versions and quarantine snapshot rows beyond recovery; rows per day."""
     st = Store(spark, folder)
-    return capture.daily_capture(spark, st.responses, st.boards, store, f"{work}/landing")
+    return repair.repair_store(st.snapshots, st.payloads, st.envelopes, new_work_dir(spark, "repair"))
 
 
 def stream_persist_envelopes(spark, folder):
-    """Stream the envelopes into a copy of the store; the snapshot rows of streamed days."""
-    work, store = _seeded_store(spark, folder, "stream-persist")
-    streams.persist_envelope_stream(spark, streams.envelope_stream(spark, folder), store, work)
+    """Stream the envelopes into the store, beside the days it has; the snapshot rows of streamed days."""
+    work = new_work_dir(spark, "stream-persist")
+    store = f"{work}/store"
+    streams.persist_envelope_stream(spark, streams.envelope_stream(spark, folder), store, work,
+                                    Store(spark, folder).payloads)
     return streams.streamed_snapshot_rows(spark, store, work)
 
 
@@ -281,6 +294,20 @@ def publish_marts(spark, folder):
     return W.publish(spark, _wh(spark, folder), f"{new_work_dir(spark, 'published')}/marts")
 
 
+def mart_catalog(spark, folder):
+    """Publish the marts as lasting tables; type, missing and distinct values of each column."""
+    W.publish(spark, _wh(spark, folder), f"{new_work_dir(spark, 'published')}/marts")
+    columns = W.mart_catalog(spark.newSession())  # sees lasting tables only
+    return spark.createDataFrame(columns.collect(), columns.schema)
+
+
+def daily_refresh(spark, folder):
+    """The whole daily run; the violations of every test and whether it was committed."""
+    work, st = new_work_dir(spark, "refresh"), Store(spark, folder)
+    return refresh.daily_refresh(spark, st.responses, st.boards, st.envelopes, st.snapshots, st.payloads, st.skills,
+                                 f"{work}/store", work)
+
+
 def rebuild_as_of(spark, folder, as_of=AS_OF_DEFAULT):
     """The posting dimension of the warehouse as it was on a past day."""
     built = W.write_marts(_wh(spark, folder, as_of), f"{new_work_dir(spark, 'as-of')}/{as_of}")

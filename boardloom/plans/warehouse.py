@@ -8,21 +8,22 @@ write the four marts, run every check, and publish only a clean build.
 
 from __future__ import annotations
 
-import json
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boardloom.operators import marts, normalize, quality, skills
 from boardloom.plans.concurrent import run_all
 from boardloom.sources import history
-from boardloom.sources.sinks import publish_marts, write_table
+from boardloom.sources.sinks import publish_marts, register_tables, write_table
 from boardloom.sources.tables import Store
 
 MART_NAMES = ["dim_posting", "dim_company", "fct_posting_snapshot", "fct_posting_skill"]
 VIEW_NAMES = ["stg_greenhouse__postings", "stg_ashby__postings", "int_postings__unioned"]
 MART_PARTITIONS = {"fct_posting_snapshot": "snapshot_date", "fct_posting_skill": "snapshot_date"}
-MANIFEST = "_published.json"
+#: The catalog schema in which published marts are found by name.
+MART_SCHEMA = "marts"
 
 
 class Warehouse:
@@ -144,14 +145,22 @@ def write_marts(wh: Warehouse, folder: str) -> dict[str, DataFrame]:
     return run_all({name: write(name, df) for name, df in built.items()})
 
 
+def publish_build(spark: SparkSession, folder: str, wh: Warehouse, schema: str) -> None:
+    """Name the marts that ``write_marts`` wrote under ``folder``, and their staging, for SQL."""
+    register_tables(spark, {name: f"{folder}/{name}" for name in MART_NAMES}, schema)
+    for name, df in wh.views().items():
+        df.createOrReplaceTempView(name)
+
+
 def build_warehouse(spark: SparkSession, snapshots: DataFrame, payloads: DataFrame,
-                    taxonomy: DataFrame, folder: str) -> DataFrame:
+                    taxonomy: DataFrame, folder: str, schema: str = MART_SCHEMA) -> DataFrame:
     """The daily warehouse job; the store is only read.
 
     Returns one row per mart with its row count and ``failed_checks``, the
     number of column and table checks with violations. The build is
-    published (a manifest naming it, and the marts and views registered
-    by name) only when the store reconciles and no check fails.
+    published only when the store reconciles and no check fails: its marts
+    then replace the tables in the catalog's ``schema``, and staging and
+    enrichment become views. Otherwise earlier marts stay as they were.
     """
     rec = history.reconcile_store(snapshots, payloads).first()
     wh = Warehouse(snapshots, payloads, taxonomy)
@@ -163,17 +172,36 @@ def build_warehouse(spark: SparkSession, snapshots: DataFrame, payloads: DataFra
     failed = quality.failed_checks(cols, inv)
     counts = run_all({name: df.count for name, df in built.items()})
     if failed == 0 and rec["passed"]:
-        for name, df in built.items():
-            df.createOrReplaceTempView(name)
-        for name, df in wh.views().items():
-            df.createOrReplaceTempView(name)
-        manifest = {"marts": {n: f"{folder}/build/{n}" for n in MART_NAMES}}
-        spark.createDataFrame([(json.dumps(manifest),)], "value string") \
-            .coalesce(1).write.mode("overwrite").text(f"{folder}/{MANIFEST}")
+        publish_build(spark, f"{folder}/build", wh, schema)
     return spark.createDataFrame([(n, counts[n], failed) for n in MART_NAMES],
                                  "mart string, rows long, failed_checks long")
 
 
+def mart_catalog(spark: SparkSession, schema: str = MART_SCHEMA) -> DataFrame:
+    """Every column of the published marts: type, rows, missing and distinct values.
+
+    All columns of a table are counted in one pass. Equal values are counted
+    together before they are shuffled, so a value that fills a column costs
+    no more than a rare one.
+    """
+    parts = []
+    for name in MART_NAMES:
+        table = spark.table(f"{schema}.{name}")
+        types = dict(table.dtypes)
+        values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                     for c in types]))
+        seen = table.select(values.alias("v")).groupBy("v.column_name", "v.value").agg(F.count(F.lit(1)).alias("n"))
+        counts = seen.groupBy("column_name").agg(
+            F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"))
+        columns = spark.createDataFrame([(name, *c) for c in types.items()],
+                                        "table_name string, column_name string, data_type string")
+        none = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+        parts.append(columns.join(counts, "column_name", "left").select(
+            "table_name", "column_name", "data_type", none("rows"), none("nulls"), none("distinct_values")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def publish(spark: SparkSession, wh: Warehouse, folder: str) -> DataFrame:
     """Write the four marts as tables and register staging and enrichment as views."""
-    return publish_marts(spark, wh.marts(), wh.views(), folder, MART_PARTITIONS)
+    return publish_marts(spark, wh.marts(), wh.views(), folder, MART_PARTITIONS, MART_SCHEMA)

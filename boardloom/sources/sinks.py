@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardloom.session import new_work_dir
 from boardloom.sources.tables import JSON_TIMESTAMP_FORMAT
 
 
@@ -17,13 +18,34 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     writer.parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder below the shared checkpoint root and read back."""
+    path = f"{new_work_dir(df.sparkSession, name)}/{name}"
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def register_tables(spark: SparkSession, paths: dict[str, str], schema: str) -> None:
+    """Name written Parquet tables in the catalog, as ``schema.name``, in place of earlier ones.
+
+    The names last as long as the session's catalog does: beyond the session,
+    and with a metastore beyond the application. The files stay where they are.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    for name, path in paths.items():
+        spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
+        spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
+        if any(c.isPartition for c in spark.catalog.listColumns(f"{schema}.{name}")):
+            spark.catalog.recoverPartitions(f"{schema}.{name}")
+
+
 def publish_marts(spark: SparkSession, tables: dict[str, DataFrame], views: dict[str, DataFrame],
-                  folder: str, partition_by: dict[str, str] | None = None) -> DataFrame:
+                  folder: str, partition_by: dict[str, str] | None = None, schema: str = "marts") -> DataFrame:
     """Write ``tables`` under ``folder``, register them and ``views`` by name.
 
-    Tables are read back from their files before registration, so SQL on a
-    name reads the stored data; views stay lazy. Returns one row per name
-    with its kind and the row count of ``SELECT *`` on that name.
+    Tables last in the catalog as ``schema.name``; within this session the
+    bare name will do. Views stay lazy. Returns one row per name with its
+    kind and the row count of ``SELECT *`` on that name.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -35,8 +57,9 @@ def publish_marts(spark: SparkSession, tables: dict[str, DataFrame], views: dict
     # The tables are independent jobs; run them side by side.
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(write, tables))
+    register_tables(spark, {name: f"{folder.rstrip('/')}/{name}" for name in tables}, schema)
     for name in tables:
-        spark.read.parquet(f"{folder.rstrip('/')}/{name}").createOrReplaceTempView(name)
+        spark.table(f"{schema}.{name}").createOrReplaceTempView(name)
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     rows = [(name, "table") for name in tables] + [(name, "view") for name in views]

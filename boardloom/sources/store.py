@@ -40,7 +40,7 @@ def read_store_payloads(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(PAYLOADS).parquet(payloads_path(store)).select(*PAYLOAD_COLUMNS)
 
 
-def _write_snapshot_days(rows: DataFrame, store: str) -> None:
+def write_snapshot_days(rows: DataFrame, store: str) -> None:
     (rows.select(*SNAPSHOT_COLUMNS)
      .repartitionByRange("snapshot_date", "company_token", "posting_id")
      .sortWithinPartitions("snapshot_date", "company_token", "posting_id")
@@ -49,7 +49,7 @@ def _write_snapshot_days(rows: DataFrame, store: str) -> None:
      .parquet(snapshots_path(store)))
 
 
-def _append_payloads(rows: DataFrame, store: str) -> None:
+def append_payloads(rows: DataFrame, store: str) -> None:
     (rows.select(*PAYLOAD_COLUMNS)
      .hint("rebalance", "first_seen_date")
      .write.mode("append").option("compression", "zstd").partitionBy("first_seen_date")
@@ -58,8 +58,8 @@ def _append_payloads(rows: DataFrame, store: str) -> None:
 
 def import_store(snapshots: DataFrame, payloads: DataFrame, store: str) -> None:
     """Write existing snapshot and payload tables into the store layout."""
-    _append_payloads(payloads, store)
-    _write_snapshot_days(snapshots, store)
+    append_payloads(payloads, store)
+    write_snapshot_days(snapshots, store)
 
 
 def clear_snapshot_days(spark: SparkSession, store: str, days: list) -> None:
@@ -80,7 +80,7 @@ def write_snapshot(envelopes: DataFrame, store: str) -> None:
     """
     spark = envelopes.sparkSession
     observations = explode_postings(envelopes)
-    _write_snapshot_days(observations, store)
+    write_snapshot_days(observations, store)
     landed = {r[0] for r in envelopes.select("snapshot_date").distinct().collect()}
     with_rows = {r[0] for r in observations.select("snapshot_date").distinct().collect()}
     clear_snapshot_days(spark, store, sorted(landed - with_rows))
@@ -108,29 +108,35 @@ def new_payloads(observations: DataFrame, known: DataFrame) -> DataFrame:
     return fresh.unionByName(unkeyed).select(*PAYLOAD_COLUMNS)
 
 
-def persist_history(envelopes: DataFrame, store: str) -> DataFrame:
+def unstored_payloads(observations: DataFrame, known: DataFrame) -> DataFrame:
+    """``new_payloads`` less the unkeyed versions that ``known`` holds for the same day."""
+    stored_unkeyed = known.filter(F.col("posting_key").isNull()).select("payload_hash", "first_seen_date")
+    return (new_payloads(observations, known)
+            .join(stored_unkeyed, ["payload_hash", "first_seen_date"], "left_anti").select(*PAYLOAD_COLUMNS))
+
+
+def persist_history(envelopes: DataFrame, store: str, stored_elsewhere: DataFrame | None = None) -> DataFrame:
     """Persist every landed day into the store; report postings and new versions.
 
     All landed days are processed in one pass; taking each version's
     earliest landed date gives the same store as persisting the days
     oldest first. Unkeyed versions already stored for a day are not
-    appended again, so a rerun leaves the store unchanged. Returns one row
-    per landed date with ``postings`` and ``new_payloads``.
+    appended again, so a rerun leaves the store unchanged. Payload versions
+    in ``stored_elsewhere``, an older part of the store, are not new either.
+    Returns one row per landed date with ``postings`` and ``new_payloads``.
     """
     spark = envelopes.sparkSession
     observations = explode_postings(envelopes)
     known = read_store_payloads(spark, store)
-    fresh = new_payloads(observations, known)
-    stored_unkeyed = known.filter(F.col("posting_key").isNull()) \
-        .select("payload_hash", "first_seen_date")
-    fresh = fresh.join(stored_unkeyed, ["payload_hash", "first_seen_date"], "left_anti") \
-        .select(*PAYLOAD_COLUMNS)
+    if stored_elsewhere is not None:
+        known = known.unionByName(stored_elsewhere.select(*PAYLOAD_COLUMNS))
+    fresh = unstored_payloads(observations, known)
     # Materialise before appending: evaluated afterwards, the anti join
     # would find every new version already stored.
     fresh = fresh.checkpoint(eager=True)
     appended = fresh.groupBy("first_seen_date").agg(F.count(F.lit(1)).alias("new_payloads")) \
         .collect()
-    _append_payloads(fresh, store)
+    append_payloads(fresh, store)
     write_snapshot(envelopes, store)
     stats = observations.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("postings"))
     days = envelopes.select("snapshot_date").distinct()

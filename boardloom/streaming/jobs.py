@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from boardloom.sources.landing import explode_postings
-from boardloom.sources.store import (_append_payloads, _write_snapshot_days, clear_snapshot_days, new_payloads,
-                                     read_store_payloads, read_store_snapshots)
-from boardloom.sources.tables import ENVELOPES, PAYLOAD_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOTS
+from boardloom.sources.store import (append_payloads, clear_snapshot_days, read_store_payloads, read_store_snapshots,
+                                     unstored_payloads, write_snapshot_days)
+from boardloom.sources.tables import ENVELOPES, SNAPSHOT_COLUMNS, SNAPSHOTS
 
 
 # Observation log rows: snapshot columns, the posting text and the batch id.
@@ -48,9 +48,12 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def persist_envelope_stream(spark: SparkSession, envelopes: DataFrame, store: str,
-                            work: str) -> None:
+                            work: str, stored_elsewhere: DataFrame | None = None) -> None:
     """Persist a stream of envelopes into ``store`` until the input is drained.
 
+    Payload versions in ``stored_elsewhere``, an older part of the store, are
+    not new.
+
     Per batch: observations are logged under the batch id; new payload
     versions are appended after an anti join with the store (a replayed
     batch finds its own versions stored and appends nothing); and every
@@ -70,15 +73,13 @@ def persist_envelope_stream(spark: SparkSession, envelopes: DataFrame, store: st
         logged = _read_log(spark, log).filter(F.col("batch_id") <= batch_id)
         this_batch = logged.filter(F.col("batch_id") == batch_id)
         known = read_store_payloads(spark, store)
-        fresh = new_payloads(this_batch, known)
-        stored_unkeyed = known.filter(F.col("posting_key").isNull()) \
-            .select("payload_hash", "first_seen_date")
-        fresh = fresh.join(stored_unkeyed, ["payload_hash", "first_seen_date"], "left_anti") \
-            .select(*PAYLOAD_COLUMNS).checkpoint(eager=True)
-        _append_payloads(fresh, store)
+        if stored_elsewhere is not None:
+            known = known.unionByName(stored_elsewhere)
+        fresh = unstored_payloads(this_batch, known).checkpoint(eager=True)
+        append_payloads(fresh, store)
         days = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
         day_rows = logged.filter(F.col("snapshot_date").isin(days)).select(*SNAPSHOT_COLUMNS)
-        _write_snapshot_days(day_rows.checkpoint(eager=True), store)
+        write_snapshot_days(day_rows.checkpoint(eager=True), store)
         # A day landed again without any posting keeps none of its old rows.
         kept = {r[0] for r in day_rows.select("snapshot_date").distinct().collect()}
         clear_snapshot_days(spark, store, [d for d in days if d not in kept])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from boardloom.functions.numeric import pct, round_ratio
 from boardloom.operators.normalize import ENRICHED_COLUMNS
+from boardloom.sources.sinks import stored
 
 DIM_POSTING_COLUMNS = [
     "posting_key", "requisition_key", "posting_id", "ats", "company_token", "company_name",
@@ -137,14 +138,14 @@ def company_history(enriched: DataFrame) -> DataFrame:
 def fct_posting_snapshot(enriched: DataFrame) -> DataFrame:
     """Daily posting fact; each role's weights on a day sum to one.
 
-    The role size per day is a grouped count joined back on (day, role),
-    so a role posted thousands of times is pre-aggregated map-side and a
-    hot key is split by adaptive skew handling instead of being buffered
-    whole in one window task.
+    The role size per day is a grouped count joined back on (day, role), so a
+    role posted thousands of times is combined before the shuffle. The counts
+    are written first: Spark splits a hot role only where both sides of the
+    join come straight from tables.
     """
     rows = enriched.filter(F.col("requisition_key").isNotNull())
-    sizes = rows.groupBy("snapshot_date", "requisition_key").agg(
-        F.count(F.lit(1)).alias("_role_rows"))
+    sizes = stored(rows.groupBy("snapshot_date", "requisition_key").agg(
+        F.count(F.lit(1)).alias("_role_rows")), "role-sizes")
     return (rows.join(sizes, ["snapshot_date", "requisition_key"], "inner")
             .select("posting_key", "requisition_key", "snapshot_date", "company_token",
                     "job_family", "seniority_band", "is_people_leadership", "is_remote",

@@ -30,6 +30,8 @@ STAGING_COLUMNS = [
 ]
 RAW_COLUMNS = ["snapshot_date", "fetched_at", "ats", "company_name", "company_token",
                "segment", "posting_id"]
+# What names a payload version and the vendor whose reading of it applies.
+VERSION_KEYS = ["posting_key", "payload_hash", "ats"]
 # Columns that come from the payload rather than the snapshot row.
 PAYLOAD_ATTRIBUTES = STAGING_COLUMNS[7:]
 LABEL_COLUMNS = ["requisition_key", "seniority_band", "is_people_leadership", "job_family"]
@@ -173,14 +175,27 @@ def enrich_postings(snapshots: DataFrame, payloads: DataFrame, as_of=None,
     version. Set ``with_text=False`` to leave ``description_text`` NULL
     and keep the text out of the join entirely.
     """
+    return postings_of_versions(keyed_snapshots(snapshots, as_of), payload_versions(payloads, with_text=with_text))
+
+
+def keyed_snapshots(snapshots: DataFrame, as_of=None) -> DataFrame:
+    """Snapshot rows that staging reads: of a known vendor and with a key, up to ``as_of``."""
     snap = snapshots.filter(F.col("ats").isin(*VENDORS) & F.col("posting_key").isNotNull())
-    if as_of is not None:
-        snap = snap.filter(F.col("snapshot_date") <= F.lit(as_of).cast("date"))
-    versions = payload_versions(payloads, with_text=with_text)
+    return snap if as_of is None else snap.filter(F.col("snapshot_date") <= F.lit(as_of).cast("date"))
+
+
+def latest_day(snap: DataFrame, versions: DataFrame):
+    """The last day on which ``snap`` lists one of ``versions``, found from keys alone."""
+    keys = [c for c in VERSION_KEYS if c in versions.columns]
+    return snap.join(versions.select(*keys), keys, "left_semi").agg(F.max("snapshot_date")).first()[0]
+
+
+def postings_of_versions(snap: DataFrame, versions: DataFrame) -> DataFrame:
+    """The enriched table of ``keyed_snapshots`` rows and ``payload_versions``; NULL descriptions if those lack them."""
     joined = snap.select("posting_key", "payload_hash", "ats", *[c for c in RAW_COLUMNS if c != "ats"]) \
-        .join(versions, ["posting_key", "payload_hash", "ats"], "inner")
-    cols = {c: F.col(c) for c in STAGING_COLUMNS if c != "posting_key"}
-    if not with_text:
+        .join(versions, VERSION_KEYS, "inner")
+    cols = {c: F.col(c) for c in STAGING_COLUMNS if c != "posting_key" and c in joined.columns}
+    if "description_text" not in versions.columns:
         cols["description_text"] = _null("string")
     return joined.select(
         staging_key().alias("posting_key"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from boardloom.functions.regex import guard_literals, to_java
 from boardloom.functions.text import fold_case
-from boardloom.operators.normalize import VENDORS, payload_versions, staging_key
+from boardloom.operators.normalize import VERSION_KEYS, keyed_snapshots, payload_versions, staging_key
 
 # Patterns per array; the arrays of one text are joined, so text is read once at any number of patterns.
 PATTERNS_PER_ARRAY = 100
@@ -54,6 +54,15 @@ def _match_expr(text: Column, entry: dict) -> Column | None:
     return F.when(cond, value)
 
 
+def skills_in(text: Column, entries: list[dict]) -> Column:
+    """The taxonomy rows whose pattern occurs in a lower-cased text, as an array; empty for a NULL text."""
+    exprs = [e for e in (_match_expr(text, x) for x in entries) if e is not None]
+    none = F.array().cast("array<struct<skill:string,skill_category:string,match_confidence:string>>")
+    arrays = [F.array_compact(F.array(*exprs[i:i + PATTERNS_PER_ARRAY]))
+              for i in range(0, len(exprs), PATTERNS_PER_ARRAY)]
+    return F.concat(none, *arrays)
+
+
 def match_skills(texts: DataFrame, taxonomy: DataFrame | list[dict],
                  text_col: str = "description_text") -> DataFrame:
     """One row per (text row, taxonomy row) whose pattern occurs in the text.
@@ -66,12 +75,7 @@ def match_skills(texts: DataFrame, taxonomy: DataFrame | list[dict],
     keep = [c for c in texts.columns if c != text_col]
     lowered = texts.filter(F.col(text_col).isNotNull()) \
         .select(*keep, fold_case(text_col).alias("_text"))
-    text = F.col("_text")
-    exprs = [e for e in (_match_expr(text, x) for x in entries) if e is not None]
-    none = F.array().cast("array<struct<skill:string,skill_category:string,match_confidence:string>>")
-    arrays = [F.array_compact(F.array(*exprs[i:i + PATTERNS_PER_ARRAY]))
-              for i in range(0, len(exprs), PATTERNS_PER_ARRAY)]
-    return (lowered.select(*keep, F.explode(F.concat(none, *arrays)).alias("_m"))
+    return (lowered.select(*keep, F.explode(skills_in(F.col("_text"), entries)).alias("_m"))
             .select(*keep, *[F.col(f"_m.{f}").alias(f) for f in _MATCH_FIELDS]))
 
 
@@ -91,6 +95,27 @@ def version_skills(payloads: DataFrame, taxonomy: DataFrame | list[dict]) -> Dat
     return match_skills(versions, taxonomy)
 
 
+def tagged_versions(payloads: DataFrame, taxonomy: DataFrame | list[dict]) -> DataFrame:
+    """``payload_versions`` with the array ``skills`` in place of the description.
+
+    Whatever a build needs of payload text is here, so text is read once.
+    """
+    entries = taxonomy if isinstance(taxonomy, list) else load_taxonomy(taxonomy)
+    versions = payload_versions(payloads, with_text=True)
+    rest = [c for c in versions.columns if c != "description_text"]
+    return (versions.select(*rest, fold_case("description_text").alias("_text"))
+            .select(*rest, skills_in(F.col("_text"), entries).alias("skills")))
+
+
+def skill_bridge(snap: DataFrame, matches: DataFrame) -> DataFrame:
+    """The skill bridge of ``keyed_snapshots`` rows and ``version_skills`` matches."""
+    return (snap.select(*VERSION_KEYS, "snapshot_date", "company_token", "posting_id")
+            .join(matches, VERSION_KEYS, "inner")
+            .select(staging_key().alias("posting_key"), "snapshot_date", "company_token",
+                    "job_family", "seniority_band", "is_remote", *_MATCH_FIELDS,
+                    F.lit(1).cast("int").alias("mention_count")))
+
+
 def fct_posting_skill(snapshots: DataFrame, payloads: DataFrame,
                       taxonomy: DataFrame | list[dict], as_of=None) -> DataFrame:
     """Skill bridge: one row per posting-day and skill found in its text.
@@ -98,13 +123,4 @@ def fct_posting_skill(snapshots: DataFrame, payloads: DataFrame,
     Equal to ``tag_skills(enrich_postings(...), taxonomy)``; each payload
     version is matched once and the matches are joined to its days.
     """
-    snap = snapshots.filter(F.col("ats").isin(*VENDORS) & F.col("posting_key").isNotNull())
-    if as_of is not None:
-        snap = snap.filter(F.col("snapshot_date") <= F.lit(as_of).cast("date"))
-    snap = snap.select("posting_key", "payload_hash", "ats", "snapshot_date", "company_token",
-                       "posting_id")
-    matches = version_skills(payloads, taxonomy)
-    return (snap.join(matches, ["posting_key", "payload_hash", "ats"], "inner")
-            .select(staging_key().alias("posting_key"), "snapshot_date", "company_token",
-                    "job_family", "seniority_band", "is_remote", *_MATCH_FIELDS,
-                    F.lit(1).cast("int").alias("mention_count")))
+    return skill_bridge(keyed_snapshots(snapshots, as_of), version_skills(payloads, taxonomy))

@@ -261,7 +261,7 @@ def dim_posting(spark, folder):
 
 def dim_company(spark, folder):
     """The company dimension of the latest day, written as a table and read back."""
-    return _written(M.dim_company(_wh(spark, folder).enriched_thin), spark, "dim_company")
+    return _written(M.dim_company(_wh(spark, folder).enriched_latest), spark, "dim_company")
 
 
 def fct_posting_snapshot(spark, folder):
@@ -399,7 +399,7 @@ def top_skills(spark, folder, k=16):
 
 def top_skills_open(spark, folder, k=16):
     """The k skills with the most bridge rows on the latest day."""
-    return reports.top_skills(_wh(spark, folder).fct_posting_skill, k, "open")
+    return reports.top_skills(_wh(spark, folder).skills_latest, k, "open")
 
 
 def skill_counts(spark, folder):
@@ -409,7 +409,7 @@ def skill_counts(spark, folder):
 
 def skill_counts_open(spark, folder):
     """Bridge rows per skill on the latest day."""
-    return reports.skill_counts(_wh(spark, folder).fct_posting_skill, "open")
+    return reports.skill_counts(_wh(spark, folder).skills_latest, "open")
 
 
 def market_summary(spark, folder):
@@ -469,7 +469,7 @@ def family_seniority_matrix(spark, folder):
 
 def skill_cooccurrence(spark, folder):
     """Skill pairs asked for together in postings of the latest day."""
-    return analytics.skill_cooccurrence(_wh(spark, folder).fct_posting_skill)
+    return analytics.skill_cooccurrence(_wh(spark, folder).skills_latest)
 
 
 def skill_share_by_family(spark, folder):
@@ -490,7 +490,7 @@ def remote_share_by_family(spark, folder):
 
 def requisition_fanout(spark, folder):
     """Postings and locations per role on the latest day."""
-    return analytics.requisition_fanout(_wh(spark, folder).enriched_thin)
+    return analytics.requisition_fanout(_wh(spark, folder).enriched_latest)
 
 
 def time_to_close_by_family(spark, folder):

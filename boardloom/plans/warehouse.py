@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from boardloom.operators import marts, normalize, quality, skills
 from boardloom.plans.concurrent import run_all
 from boardloom.sources import history
-from boardloom.sources.sinks import publish_marts, register_tables, write_table
+from boardloom.sources.sinks import publish_marts, register_tables, stored, write_table
 from boardloom.sources.tables import Store
 
 MART_NAMES = ["dim_posting", "dim_company", "fct_posting_snapshot", "fct_posting_skill"]
@@ -80,6 +80,25 @@ class Warehouse:
         return self._keep(normalize.enrich_postings(self.snapshots, self.payloads, self.as_of,
                                                     with_text=False))
 
+    @cached_property
+    def snap(self) -> DataFrame:
+        return normalize.keyed_snapshots(self.snapshots, self.as_of)
+
+    @cached_property
+    def enriched_latest(self) -> DataFrame:
+        """The rows of ``enriched_thin`` on its latest day; other days are not read with their attributes."""
+        day = normalize.latest_day(self.snap, self.payloads)
+        return normalize.enrich_postings(self.snap.filter(F.col("snapshot_date") == F.lit(day)), self.payloads,
+                                         with_text=False)
+
+    @cached_property
+    def skills_latest(self) -> DataFrame:
+        """The rows of the skill bridge on its latest day."""
+        matches = skills.version_skills(self.payloads, self.taxonomy_rows)
+        matches = stored(matches, "version-skills") if self.materialize else matches
+        day = normalize.latest_day(self.snap, matches)
+        return self._keep(skills.skill_bridge(self.snap.filter(F.col("snapshot_date") == F.lit(day)), matches))
+
     @cached_property
     def taxonomy_rows(self) -> list[dict]:
         return skills.load_taxonomy(self.taxonomy)
@@ -94,7 +113,7 @@ class Warehouse:
 
     @cached_property
     def dim_company(self) -> DataFrame:
-        return self._keep(marts.dim_company(self.enriched_thin))
+        return self._keep(marts.dim_company(self.enriched_latest))
 
     @cached_property
     def fct_posting_snapshot(self) -> DataFrame:
@@ -125,16 +144,23 @@ class Warehouse:
 def write_marts(wh: Warehouse, folder: str) -> dict[str, DataFrame]:
     """Write the four marts under ``folder``; return them read back.
 
-    The enriched table without descriptions is written once and all three
-    posting marts read it, so the store join and the title rules run once.
+    Payload text is parsed, classified and matched once, into a table of
+    versions. The enriched table without descriptions is written from it, and
+    all three posting marts read that.
     """
     spark = wh.snapshots.sparkSession
-    thin_path = f"{folder}/_enriched"
-    write_table(wh.enriched_thin, thin_path)
-    thin = spark.read.parquet(thin_path)
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    versions = kept(skills.tagged_versions(wh.payloads, wh.taxonomy_rows), "_versions")
+    thin = kept(normalize.postings_of_versions(wh.snap, versions.drop("skills")), "_enriched")
+    matches = versions.select("*", F.inline("skills")).drop("skills")
     built = {"dim_posting": marts.dim_posting(thin), "dim_company": marts.dim_company(thin),
              "fct_posting_snapshot": marts.fct_posting_snapshot(thin),
-             "fct_posting_skill": wh.fct_posting_skill}
+             "fct_posting_skill": skills.skill_bridge(wh.snap, matches)}
+
     def write(name: str, df: DataFrame):
         def job() -> DataFrame:
             path = f"{folder}/{name}"

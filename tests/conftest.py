@@ -25,6 +25,7 @@ def data_dir() -> str:
 def spark():
     from boardloom.session import build_session
     session = build_session("local[8]", "boardloom-tests", {
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp"),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

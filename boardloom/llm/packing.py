@@ -28,7 +28,7 @@ SEQUENCE_TOKENS = 4096
 END = (1).to_bytes(4, "little")
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
-MARK_AT_END = re.compile(r"[,.](?=\s)(?<=[^\W_].)")
+MARK_AT_END = re.compile(r"[,.](?=\s)(?<=[0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff].)")
 
 
 def default_tokenizer() -> str:
@@ -41,12 +41,14 @@ class WordIds(dict):
     The vocabulary's tokens never span white space, so a text's ids are
     those of its words in turn. Letter case and a comma or full stop after a
     word are set apart first, where that changes no id: more words are then
-    known already.
+    known already. The vocabulary's control tokens count only as written, so
+    a text that spells one in any case keeps its case.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.controls = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: str) -> bytes:
         ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
@@ -59,7 +61,9 @@ class WordIds(dict):
             self.clear()
         text = text or ""
         if text.isascii() or max(text) < "\u0100":  # beyond, lower case may depend on a letter's place
-            text = text.lower()
+            lower = text.lower()
+            if not any(control in lower for control in self.controls):
+                text = lower
         words = MARK_AT_END.sub(r" \g<0>", text).replace("\n", " ").split(" ")
         return b"".join(map(self.__getitem__, words)) + END
 

@@ -38,12 +38,12 @@ NAMES = {
     "bsd-4-clause": ("bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)(?: license)?"),
     "bsl-1.0": ("boost", r"boost software license(?: v(?:ersion)? ?1(?: 0)?)?"),
     "busl-1.1": ("business source", r"business source license(?: (?:version )?1 1)?"),
-    "cc-by": ("cc by", r"cc by(?: [1-4] \d)?"),
-    "cc-by-nc": ("cc by nc", r"cc by nc(?: [1-4] \d)?"),
-    "cc-by-nc-nd": ("cc by nc nd", r"cc by nc nd(?: [1-4] \d)?"),
-    "cc-by-nc-sa": ("cc by nc sa", r"cc by nc sa(?: [1-4] \d)?"),
-    "cc-by-nd": ("cc by nd", r"cc by nd(?: [1-4] \d)?"),
-    "cc-by-sa": ("cc by sa", r"cc by sa(?: [1-4] \d)?"),
+    "cc-by": ("cc by", r"cc by [1-4] \d"),
+    "cc-by-nc": ("cc by nc", r"cc by nc [1-4] \d"),
+    "cc-by-nc-nd": ("cc by nc nd", r"cc by nc nd [1-4] \d"),
+    "cc-by-nc-sa": ("cc by nc sa", r"cc by nc sa [1-4] \d"),
+    "cc-by-nd": ("cc by nd", r"cc by nd [1-4] \d"),
+    "cc-by-sa": ("cc by sa", r"cc by sa [1-4] \d"),
     "cc0-1.0": ("cc0", r"cc0(?: 1 0)?(?: universal)?"),
     "cddl-1.0": ("common development", r"common development and distribution license(?: (?:version )?1 0)?"),
     "cecill": ("cecill", r"cecill(?: [abc])?(?: (?:free software )?license)?"),
@@ -58,7 +58,6 @@ NAMES = {
     "gpl": ("general public", r"(?:gnu )?general public license"),
     "gpl-2.0": ("general public", rf"(?:gnu )?general public license{V} ?2(?: 0)?"),
     "gpl-3.0": ("general public", rf"(?:gnu )?general public license{V} ?3(?: 0)?"),
-    "gpl-short": ("gpl", r"(?:gnu )?gpl(?: ?v? ?[1-3](?: 0)?)?"),
     "hpnd": ("historical permission", r"historical permission notice and disclaimer"),
     "ipl-1.0": ("ibm public", r"ibm public license(?: (?:version )?1 0)?"),
     "isc": ("isc", r"isc license"),
@@ -66,7 +65,7 @@ NAMES = {
     "lgpl-2.1": ("general public", rf"(?:gnu )?lesser general public license{V} ?2 1"),
     "lgpl-3.0": ("general public", rf"(?:gnu )?lesser general public license{V} ?3(?: 0)?"),
     "lppl": ("latex project", r"latex project public license"),
-    "mit": ("mit", r"(?:mit|expat|x11) license"),
+    "mit": ("mit", r"mit license"),
     "mit-0": ("mit", r"mit no attribution(?: license)?"),
     "mpl": ("mozilla", r"mozilla public license"),
     "mpl-1.1": ("mozilla", rf"mozilla public license{V} ?1 1"),
@@ -93,7 +92,24 @@ NAMES = {
     "zlib": ("zlib", r"zlib(?: libpng)? license"),
     "zpl-2.1": ("zope", r"zope public license(?: (?:version )?2 1)?"),
 }
-#: Sentences of the licences themselves.
+#: Other names that some of them go by.
+OTHER_NAMES = {
+    "agpl": ("agpl", r"(?:gnu )?agpl(?: ?v? ?3(?: 0)?)?"),
+    "gpl": ("gpl", r"(?:gnu )?gpl(?: ?v? ?[1-3](?: 0)?)?"),
+    "lgpl": ("lgpl", r"(?:gnu )?lgpl(?: ?v? ?[23](?: [01])?)?"),
+    "mit": ("license", r"(?:expat|x11) license"),
+    "mpl": ("mpl", r"mpl(?: ?v? ?[12] [01])"),
+}
+#: Names that mean a licence only where something is said to be under it.
+SHORT_NAMES = {
+    "cc-by": ("cc by", r"cc by"),
+    "cc-by-nc": ("cc by nc", r"cc by nc"),
+    "cc-by-nc-nd": ("cc by nc nd", r"cc by nc nd"),
+    "cc-by-nc-sa": ("cc by nc sa", r"cc by nc sa"),
+    "cc-by-nd": ("cc by nd", r"cc by nd"),
+    "cc-by-sa": ("cc by sa", r"cc by sa"),
+}
+#: Sentences of the licences themselves; the keyword stands there or close by.
 TEXTS = {
     "apache-2.0": ("apache", r"you may not use this file except in compliance with the license"),
     "bsd": ("redistribution", r"redistribution and use in source and binary forms(?: with or without modification)?"),
@@ -110,8 +126,9 @@ TEXTS = {
 GRANT = (r"(?:licen[cs]ed|released|distributed|available|published|provided|redistributed|shared|offered) under "
          r"(?:the )?(?:terms of (?:the )?)?")
 #: A text without any of these words has no match for any rule.
-SIGNS = ("licen", "spdx", "granted", "redistribut", "public domain", "rights reserved", "copyright", "under cc",
-         "endorse or promote", "machine executable", "express or implied")
+SIGNS = ("licen", "spdx", "granted", "redistribut", "public domain", "rights reserved", "endorse or promote",
+         "machine executable", "express or implied", "apache", "bsd", "cc by", "cc0", "cecill", "gpl",
+         "historical permission", "mit no attribution", "mpl")
 
 
 def whole_words(pattern: str) -> str:
@@ -121,9 +138,12 @@ def whole_words(pattern: str) -> str:
 def license_rules() -> list[Rule]:
     """Every rule: identifier lines before licence texts, grants and mere names."""
     rules = []
-    for label, (keyword, name) in NAMES.items():
+    for label in NAMES:
         spdx = label.replace("-", " ").replace(".", " ")
-        rules += [Rule(label, "spdx", f"spdx license identifier {spdx}(?: only| or later)?", 0, 1.0),
-                  Rule(label, keyword, GRANT + name, 2, 0.95), Rule(label, keyword, name, 3, 0.7)]
+        rules.append(Rule(label, "spdx", f"spdx license identifier {spdx}(?: only| or later)?", 0, 1.0))
     rules += [Rule(label, keyword, text, 1, 0.9) for label, (keyword, text) in TEXTS.items()]
+    for names in (NAMES, OTHER_NAMES, SHORT_NAMES):
+        rules += [Rule(label, keyword, GRANT + name, 2, 0.95) for label, (keyword, name) in names.items()]
+    for names in (NAMES, OTHER_NAMES):
+        rules += [Rule(label, keyword, name, 3, 0.7) for label, (keyword, name) in names.items()]
     return [r._replace(pattern=whole_words(r.pattern)) for r in rules]

@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from boardloom.llm.chat_format import format_chats, learned_text, read_turns
-from boardloom.llm.license_rules import license_rules
+from boardloom.llm.license_rules import SIGNS, TEXTS, license_rules
 from boardloom.llm.license_scan import scan_licenses
 
 # Notices made up for the test.
@@ -19,6 +21,8 @@ NOTICES = {
     "Apache License, Version 2.0 or MIT license": "apache,apache-2.0,mit",
     "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
     "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+    "This program is GPLv3.": "gpl", "offered under the LGPL 2.1": "lgpl", "dual BSD 3-Clause / CC0": "bsd-3-clause,cc0-1.0",
+    "It uses the Expat license.": "mit", "Shared under CC BY-SA": "cc-by-sa", "CC by mail, please": "",
     "permit licenses, summit license": "", "": "", "no notice": "",
 }
 
@@ -29,6 +33,16 @@ def test_license_labels(spark):
     assert scan_licenses(docs.limit(0)).count() == 0 and len(license_rules()) > 200
 
 
+@settings(max_examples=1500, deadline=None, derandomize=True, database=None)
+@given(st.sampled_from(license_rules()).flatmap(lambda rule: st.tuples(st.just(rule), st.from_regex(
+    re.compile(rule.pattern.removeprefix("(?<![^ ])").removesuffix("(?![^ ])"), re.ASCII), fullmatch=True))))
+def test_keywords_let_every_match_pass(case):
+    rule, match = case
+    if rule.pattern.count(TEXTS.get(rule.label, ("", "-"))[1]):  # of a licence's sentences, another may hold the keyword
+        match += " " + rule.keyword
+    assert rule.keyword in match and any(sign in match for sign in SIGNS)
+
+
 def test_phrase_places(spark):
     rng = random.Random(6)
     parts = ["MIT", "license", "Apache", "general", "public", "-", ".\n", "é", "İ", "mit license", "x1"]

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from boardloom.llm.common import with_ids
 from boardloom.llm.components import connect
-from boardloom.llm.exact_dedup import exact_dedup
+from boardloom.llm.exact_dedup import exact_dedup, keep_state
 from boardloom.llm.simhash import links, simhash_groups
+from boardloom.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, digest string, fingerprint long, kept string"  # extra columns share names
 TEXTS = ["a b", "ab", " a\tb\n", None, "", "   ", "Straße 1", "straße 1", "x" * 200_000, "x" * 200_000 + "\n",
@@ -47,6 +48,17 @@ def test_exact_dedup_odd_rows(spark):
     assert with_ids(docs, docs.limit(2)).count() == 1
 
 
+def test_state_goes_on_from_day_to_day(spark):
+    work = new_work_dir(spark, "two-days")
+    schema = "digest string, doc_id long, n_chars int, locator long"
+    days = [[("x", 5, 3, 0), ("x", 4, 3, 1), ("y", 6, 1, 2)], [("x", 9, 8, 3), ("x", 2, 3, 4), ("z", 1, 1, 5)]]
+    want = [{("x", 2, 4, 1), ("y", 1, 6, 2)}, {("x", 4, 9, 3), ("y", 1, 6, 2), ("z", 1, 1, 5)}]
+    for rows, kept in zip(days, want):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{work}/feed")
+        state = keep_state(spark.readStream.schema(schema).parquet(f"{work}/feed"), work)
+        assert {tuple(r) for r in state.collect()} == kept
+
+
 def simhash(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []

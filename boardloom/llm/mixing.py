@@ -3,50 +3,87 @@
 Each source is cut into blocks of equal size. A source of weight w must have
 started its k-th block no earlier than slot k / w and finished it by slot
 (k + 1) / w. Serving the earliest deadline among the blocks released keeps
-every source within one block of its share at all times. The schedule
-repeats after a fixed number of slots, so one period is planned and every
-document finds its place by arithmetic.
+every source within one block of its share at all times.
+
+The slots are planned in stretches. How many blocks of each source are
+served by the end of a stretch follows from its exact share of all slots so
+far, so rounding never adds up, and a small source has no block in most
+stretches. With these counts known, each stretch is planned by itself.
 """
 
 from __future__ import annotations
 
+from heapq import heappop, heappush
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardloom.llm.common import numbered, written
 
-#: Slots in a period, at least; weights are rounded to multiples of its inverse.
-PERIOD = 1000
-
-
-def quotas(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole slots per period for each source, one at least, in proportion to ``weights``."""
-    period = max(period, 2 * len(weights))
-    total = sum(weights.values())
-    exact = {s: w / total * period for s, w in weights.items()}
-    slots = {s: max(1, int(x)) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (slots[s] - exact[s], s))
-    for s in order[:max(0, period - sum(slots.values()))]:
-        slots[s] += 1
-    return slots
-
-
-def schedule(slots: dict[str, int]) -> list[str]:
-    """The source served in each slot of one period."""
-    period = sum(slots.values())
-    names = sorted(slots)
-    share = np.array([slots[s] for s in names])
-    done, served = np.zeros(len(names), dtype=np.int64), []
-    for now in range(period):
-        release = done * period // share
-        deadline = -(-(done + 1) * period // share)
-        chosen = int(np.where((release <= now) & (done < share), deadline, period + 1).argmin())
-        done[chosen] += 1
-        served.append(names[chosen])
+#: Weights are rounded to multiples of its inverse: less than one block in as many slots.
+RESOLUTION = 1 << 30
+#: Slots in a stretch, at least; a long mix has about ``STRETCHES`` longer ones.
+STRETCH, STRETCHES = 1000, 10_000
+
+
+def shares(weights: list[float]) -> np.ndarray:
+    """Whole numbers in proportion to ``weights``."""
+    total = sum(weights)
+    return np.array([max(1, round(w / total * RESOLUTION)) for w in weights], dtype=np.int64)
+
+
+def served_by(end: int, share: np.ndarray, start: int, done: np.ndarray) -> np.ndarray:
+    """Blocks of each source served by slot ``end``, if ``done`` were by slot ``start``.
+
+    Blocks with a deadline up to ``end`` are served. Of those released before
+    and due later, the most urgent ones take the slots left over, as far as
+    the blocks released late in the stretch find room behind their release.
+    """
+    total = share.sum()
+    whole = share * end // total
+    goal = np.maximum(whole, done)
+    count = goal - done
+    source = np.repeat(np.arange(len(share)), count)
+    block = np.arange(len(source)) + np.repeat(done - count.cumsum() + count, count)
+    release = np.maximum(block * total // share[source], start) - start
+    room = np.arange(end - start, 0, -1) - np.bincount(release, minlength=end - start)[::-1].cumsum()[::-1]
+    deadline = -(-(whole + 1) * total // share)
+    begun = np.flatnonzero((done <= whole) & (share * end % total > 0))
+    for s in begun[np.argsort(deadline[begun], kind="stable")]:
+        before = room[:max(whole[s] * total // share[s] - start, 0) + 1]
+        if before.min() > 0:
+            before -= 1
+            goal[s] += 1
+    return goal
+
+
+def schedule(share: list[int], start: int, done: list[int], goal: list[int]) -> list[tuple[int, int]]:
+    """The source and its block served in each slot from ``start`` until ``goal`` is reached."""
+    total, end = sum(share), start + sum(goal) - sum(done)
+    blocks = sorted((max(k * total // n, start), min(-(-(k + 1) * total // n), end), s, k)
+                    for s, n in enumerate(share) for k in range(done[s], goal[s]))
+    released, served, at = [], [], 0
+    for now in range(start, end):
+        while at < len(blocks) and blocks[at][0] <= now:
+            heappush(released, blocks[at][1:])
+            at += 1
+        served.append(heappop(released)[1:])
     return served
 
 
+def stretches(share: np.ndarray, needed: np.ndarray) -> list[tuple[int, list[int], list[int]]]:
+    """``start, done, goal`` of each stretch until every source has had its ``needed`` blocks."""
+    longest = max((int(n) * int(share.sum()) // int(s) for n, s in zip(needed, share)), default=0)
+    length = max(STRETCH, longest // STRETCHES)
+    start, done, found = 0, np.zeros(len(share), dtype=np.int64), []
+    while (done < needed).any():
+        goal = served_by(start + length, share, start, done)
+        found.append((start, done.tolist(), goal.tolist()))
+        start, done = start + length, goal
+    return found
+
+
 def even_weights(rows: dict[str, int], power: float = 0.9) -> dict[str, float]:
     """Weights that lift small sources: each source's rows to a power below one."""
     return {s: n ** power for s, n in rows.items()}
@@ -71,25 +108,28 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: in
     weights = weights or even_weights(sizes)
     if missing := [s for s in sizes if weights.get(s, 0) <= 0]:
         raise ValueError(f"sources without a weight: {sorted(missing)}")
-    slots = quotas({s: weights[s] for s in sizes}) if sizes else {}
-    served = schedule(slots)
-    places: dict[str, list[int]] = {s: [] for s in sizes}
-    for place, source in enumerate(served):
-        places[source].append(place)
-
-    period = len(served)
-    last = {s: divmod(-(-n // block_rows) - 1, slots[s]) for s, n in sizes.items()}
-    end = max((turn * period + places[s][i] for s, (turn, i) in last.items()), default=-1) + 1
-    blocks = {s: end // period * slots[s] + int(np.searchsorted(places[s], end % period)) for s in sizes}
-    plan = docs.sparkSession.createDataFrame(
-        [(s, sizes[s], blocks[s] * block_rows, places[s]) for s in sizes],
-        "source string, size long, wanted long, places array<int>")
-
-    order = numbered(rows, "source", ["row"], "rank").join(F.broadcast(plan), "source")
+    names = sorted(sizes)
+    share = shares([weights[s] for s in names])
+    needed = np.array([-(-sizes[s] // block_rows) for s in names], dtype=np.int64)
+    parts, blocks = stretches(share, needed), dict.fromkeys(names, 0)
+    if parts:  # the mix ends within the last stretch, with the last block that some source needs
+        start, done, _ = parts[-1]
+        served = schedule(share.tolist(), *parts[-1])
+        length = 1 + max(i for i, (s, block) in enumerate(served) if block == needed[s] - 1)
+        goal = np.array(done) + np.bincount([s for s, _ in served[:length]], minlength=len(names))
+        parts[-1], blocks = (start, done, goal.tolist()), dict(zip(names, goal.tolist()))
+
+    spark, each = docs.sparkSession, share.tolist()
+    plan = F.udf(lambda start, done, goal: [(names[s], block) for s, block in schedule(each, start, done, goal)],
+                 "array<struct<source:string,block:long>>")
+    slots = (spark.createDataFrame(parts, "start long, done array<long>, goal array<long>")
+             .select("start", F.posexplode(plan("start", "done", "goal")).alias("at", "served"))
+             .select("served.*", (F.col("start") + F.col("at")).alias("slot")))
+    wanted = spark.createDataFrame([(s, sizes[s], blocks[s] * block_rows) for s in names],
+                                   "source string, size long, wanted long")
+
+    order = numbered(rows, "source", ["row"], "rank").join(F.broadcast(wanted), "source")
     copies = order.select("*", F.explode(F.sequence("rank", F.col("wanted") - 1, "size")).alias("turn"))
-    block = F.floor(F.col("turn") / block_rows)
-    slot = F.element_at("places", (block % F.size("places") + 1).cast("int"))
-    return copies.select(
-        "doc_id", "source", F.floor(F.col("turn") / F.col("size")).alias("epoch"), block.alias("block"),
-        ((F.floor(block / F.size("places")) * period + slot) * block_rows + F.col("turn") % block_rows)
-        .alias("position"))
+    return (copies.withColumn("block", F.floor(F.col("turn") / block_rows)).join(slots, ["source", "block"])
+            .select("doc_id", "source", F.floor(F.col("turn") / F.col("size")).alias("epoch"), "block",
+                    (F.col("slot") * block_rows + F.col("turn") % block_rows).alias("position")))

@@ -33,6 +33,34 @@ def test_license_labels(spark):
     assert scan_licenses(docs.limit(0)).count() == 0 and len(license_rules()) > 200
 
 
+# Wordings that authors and licences use.
+WORDINGS = {
+    "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+    "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License": "cc-by-nc-sa",
+    "Creative Commons Attribution-NoDerivatives 4.0": "cc-by-nd",
+    "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+    "The code is licensed under MIT.": "mit", "an MIT-licensed library": "mit", "MIT licence": "mit",
+    "released under the BSD": "bsd", "Apache Licence, Version 2.0": "apache-2.0",
+    "GNU General Public Licence": "gpl", "GNU Lesser General Public Licence v2.1": "lgpl-2.1",
+    "available under the terms of the EPL-2.0": "epl-2.0", "Apple Public Source License 2.0": "apsl-2.0",
+    "This library is free software; you can use it under the same terms as Perl itself.": "artistic",
+    "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
+    'on an "AS IS" BASIS': "apache-2.0",
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+    "the Software.": "mit",
+    "Redistributions in binary form must reproduce the above copyright notice": "bsd",
+    "All advertising materials mentioning features or use of this software must display": "bsd-4-clause",
+    "You should have received a copy of the GNU Lesser General Public License": "gpl,lgpl",
+    "If a copy of the MPL was not distributed with this file, You can obtain one at": "mpl-2.0",
+    "Sleepycat License": "sleepycat", "under MIT supervision, by licensed staff": "", "creative commons room": "",
+}
+
+
+def test_wordings_of_notices(spark):
+    docs = spark.createDataFrame([(t, t) for t in WORDINGS], "doc_id string, text string")
+    assert {r["doc_id"]: r["labels"] for r in scan_licenses(docs).collect()} == WORDINGS
+
+
 @settings(max_examples=1500, deadline=None, derandomize=True, database=None)
 @given(st.sampled_from(license_rules()).flatmap(lambda rule: st.tuples(st.just(rule), st.from_regex(
     re.compile(rule.pattern.removeprefix("(?<![^ ])").removesuffix("(?![^ ])"), re.ASCII), fullmatch=True))))

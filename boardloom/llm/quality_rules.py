@@ -98,10 +98,12 @@ def cutoffs(statistics: DataFrame, labels: DataFrame, false_rejection: float = F
             risk: float = RISK) -> dict[tuple[str, str], float]:
     """The cutoff per stratum and rule; a text is rejected above it.
 
-    Every cutoff on the grid is tested for every rule and stratum, so each
-    test gets an equal part of ``risk`` and each rule an equal part of
-    ``false_rejection``. Of the cutoffs that pass, the one that best tells bad
-    documents from good ones is taken, and none if it rejects more good ones.
+    Each rule gets an equal part of ``false_rejection``, and each rule and
+    stratum an equal part of ``risk``. The cutoffs on its grid share that part
+    undivided: they count as tested from the loosest on until one fails, and
+    a stricter one rejects no fewer good documents, so it fails too. Of those
+    that pass, the one that best tells bad documents from good ones is taken,
+    and none if it rejects more good ones.
     ``labels`` holds ``doc_id, quality``; rows other than 0 and 1 are ignored.
     """
     marked = labels.select("doc_id", "quality").filter("quality in (0, 1)")
@@ -116,7 +118,7 @@ def cutoffs(statistics: DataFrame, labels: DataFrame, false_rejection: float = F
     found = {}
     for key, table in tables.items():
         bad, good = table.sum(1)[:, None] - table.cumsum(1)  # rejected if the cutoff is step / STEPS
-        each = risk / (len(tables) * STEPS)
+        each = risk / len(tables)
         order = np.argsort(good - bad, kind="stable")
         for step in order[(bad > good)[order]]:
             if good[step] <= false_rejection / len(RULES) * table[1].sum() and most_likely_share(

@@ -89,6 +89,15 @@ def test_cutoffs_keep_good_texts_and_need_labels(spark):
 LANGUAGES = {"aa": "ba be bi bo bu da de di do du", "bb": "ska ske ski sko sku tra tre tri tro tru"}
 
 
+def test_five_hundred_good_labels_prove_a_cutoff(spark):
+    rows = [(1000 * s + i, f"s{s}", 0.9 if i >= 500 else 0.0, 0.0, 0.0, 0.0, int(i < 500)) for s in range(4) for i in range(600)]
+    docs = spark.createDataFrame(rows, ["doc_id", "stratum", *quality_rules.RULES, "quality"])
+    found = quality_rules.cutoffs(docs.drop("quality"), docs.select("doc_id", "quality"))
+    assert {key for key in found} == {(f"s{s}", "symbol_share") for s in range(4)}
+    few = docs.filter("doc_id % 1000 >= 100")  # 400 good ones prove too little
+    assert quality_rules.cutoffs(few.drop("quality"), few.select("doc_id", "quality")) == {}
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(9)
     text = lambda lang: " ".join("".join(rng.choices(LANGUAGES[lang].split(), k=3)) for _ in range(60))

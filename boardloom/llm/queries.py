@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardloom.llm import (chat_format, exact_dedup as exact, language_id, license_scan, mixing, packing,
-                           quality_classifier, quality_rules, sharding, simhash)
+                           quality_classifier, quality_rules, secret_scan, sharding, simhash)
 from boardloom.llm.common import fold_of, read_documents, written
 
 #: A document with a lower quality score is rejected.
@@ -77,3 +77,8 @@ def rule_verdicts(spark, folder):
 def source_mix(spark, folder):
     """All documents in an order that follows each source's target weight throughout."""
     return mixing.mix(read_documents(spark, folder))
+
+
+def leaked_secrets(spark, folder):
+    """Credentials in every document, and whether they look live or are copied examples."""
+    return secret_scan.digests(secret_scan.scan_secrets(read_documents(spark, folder)))

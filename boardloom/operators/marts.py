@@ -8,6 +8,8 @@ and reaches every filter as a constant.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,21 +86,35 @@ def finish_dim_posting(per_posting: DataFrame, as_of: Column) -> DataFrame:
         .alias("days_observed_open"))
 
 
-def dim_posting(enriched: DataFrame) -> DataFrame:
-    """Every posting ever seen: latest attributes, lifecycle and status.
+def posting_states(enriched: DataFrame) -> DataFrame:
+    """What is known of each posting: its latest attributes, first and last day and number of days.
 
-    Lifecycle and latest attributes come from one aggregation by
-    ``posting_key``; descriptions never enter its shuffle. Rows without a
-    key identify no posting and are left out.
+    All of it comes from one aggregation by ``posting_key``; descriptions
+    never enter its shuffle. Rows without a key identify no posting and are
+    left out.
     """
-    per_posting = (enriched.filter(F.col("posting_key").isNotNull()).groupBy("posting_key").agg(
+    return (enriched.filter(F.col("posting_key").isNotNull()).groupBy("posting_key").agg(
         F.max_by(F.struct(*_DIM_ATTRIBUTES), F.col("snapshot_date")).alias("_row"),
         F.min("snapshot_date").alias("first_seen_date"),
         F.max("snapshot_date").alias("last_seen_date"),
         F.count_distinct("snapshot_date").alias("snapshots_observed"))
         .select("posting_key", *[F.col(f"_row.{c}").alias(c) for c in _DIM_ATTRIBUTES],
                 "first_seen_date", "last_seen_date", "snapshots_observed"))
-    return finish_dim_posting(per_posting, latest_date(enriched))
+
+
+def joined_states(*states: DataFrame) -> DataFrame:
+    """``posting_states`` of several tables of postings, no day of which occurs in two of them."""
+    return (reduce(DataFrame.unionByName, states).groupBy("posting_key").agg(
+        F.max_by(F.struct(*_DIM_ATTRIBUTES), F.col("last_seen_date")).alias("_row"),
+        F.min("first_seen_date").alias("first_seen_date"), F.max("last_seen_date").alias("last_seen_date"),
+        F.sum("snapshots_observed").alias("snapshots_observed"))
+        .select("posting_key", *[F.col(f"_row.{c}").alias(c) for c in _DIM_ATTRIBUTES],
+                "first_seen_date", "last_seen_date", "snapshots_observed"))
+
+
+def dim_posting(enriched: DataFrame) -> DataFrame:
+    """Every posting ever seen: latest attributes, lifecycle and status."""
+    return finish_dim_posting(posting_states(enriched), latest_date(enriched))
 
 
 def company_profile(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from boardloom.functions.text import html_to_text as clean_html
 from boardloom.operators import analytics, classify, marts as M, quality, reports
 from boardloom.operators import skills as K
-from boardloom.plans import capture, incremental, refresh, repair, site, warehouse as W
+from boardloom.plans import capture, growing, incremental, refresh, repair, site, warehouse as W
 from boardloom.session import new_work_dir
 from boardloom.sources import history, landing, store as S
+from boardloom.sources.releases import Releases
 from boardloom.sources.sinks import write_table
 from boardloom.sources.tables import ENVELOPES, JSON_TIMESTAMP_FORMAT, Store
 from boardloom.streaming import jobs as streams
@@ -27,6 +28,8 @@ from boardloom.streaming import jobs as streams
 AS_OF_DEFAULT = dt.date(2026, 11, 15)
 UPSERT_START = dt.date(2026, 11, 20)
 RECAPTURE_DAY = dt.date(2026, 12, 1)
+# Most boards failed on this day.
+FAILED_DAY = dt.date(2026, 11, 3)
 
 
 def _wh(spark: SparkSession, folder: str, as_of=None) -> W.Warehouse:
@@ -301,11 +304,31 @@ def mart_catalog(spark, folder):
     return spark.createDataFrame(columns.collect(), columns.schema)
 
 
+def _growing(spark, folder, name, until=None) -> growing.GrowingWarehouse:
+    """The folder's store in a release of its own, with marts built from its days up to ``until``, if given."""
+    st = Store(spark, folder)
+    warehouse = growing.GrowingWarehouse(Releases(spark, new_work_dir(spark, name)), st.skills)
+    snapshots = st.snapshots if until is None else st.snapshots.filter(F.col("snapshot_date") <= F.lit(until))
+    release = growing.import_store(warehouse.releases, snapshots, st.payloads)
+    warehouse.releases.commit(release if until is None else warehouse.refreshed(release))
+    return warehouse
+
+
 def daily_refresh(spark, folder):
     """The whole daily run; the violations of every test and whether it was committed."""
-    work, st = new_work_dir(spark, "refresh"), Store(spark, folder)
-    return refresh.daily_refresh(spark, st.responses, st.boards, st.envelopes, st.snapshots, st.payloads, st.skills,
-                                 f"{work}/store", work)
+    st = Store(spark, folder)
+    return refresh.daily_refresh(_growing(spark, folder, "refresh"), st.responses, st.boards, st.envelopes, st.skills,
+                                 f"{new_work_dir(spark, 'landing')}/landing")
+
+
+def warehouse_increment(spark, folder, built_to=UPSERT_START):
+    """Add each day after ``built_to`` to all four marts; payload versions read, rows and open postings per day."""
+    return growing.add_days(_growing(spark, folder, "increment", built_to), Store(spark, folder).snapshots, built_to)
+
+
+def withdraw_days(spark, folder, days=(FAILED_DAY,)):
+    """Take bad days out of store and marts; what became of each posting listed on them."""
+    return growing.withdraw_days(_growing(spark, folder, "withdraw", dt.date.max), days)
 
 
 def rebuild_as_of(spark, folder, as_of=AS_OF_DEFAULT):
@@ -520,7 +543,7 @@ def skill_trend_by_week(spark, folder):
 
 def relisted_postings(spark, folder, within_days=30):
     """Postings that closed and came back under a new id within so many days."""
-    return analytics.relisted_postings(_wh(spark, folder).enriched, within_days)
+    return analytics.relisted_postings(_wh(spark, folder).enriched_thin, within_days)
 
 
 def posting_events(spark, folder):

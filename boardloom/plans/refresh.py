@@ -1,17 +1,18 @@
-"""The whole daily run: capture, store, build and test, then commit all of it or nothing."""
+"""The whole daily run: capture, store, build and test, then release all of it or nothing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardloom.operators import quality
-from boardloom.plans.warehouse import MART_SCHEMA, Warehouse, publish_build, write_marts
+from boardloom.plans.growing import GrowingWarehouse, put_days, put_payloads
+from boardloom.plans.warehouse import MART_NAMES
 from boardloom.sources import history
 from boardloom.sources.landing import explode_postings, pack_envelopes, read_envelopes, write_envelopes
 from boardloom.sources.sinks import stored
-from boardloom.sources.store import append_payloads, clear_snapshot_days, unstored_payloads, write_snapshot_days
-from boardloom.sources.tables import ENVELOPE_READ, SNAPSHOT_COLUMNS
+from boardloom.sources.store import unstored_payloads
+from boardloom.sources.tables import ENVELOPE_READ
 
 
 def failed_days(responses: DataFrame, packed: DataFrame, boards: DataFrame) -> DataFrame:
@@ -22,41 +23,39 @@ def failed_days(responses: DataFrame, packed: DataFrame, boards: DataFrame) -> D
             .filter((total - F.coalesce("landed", F.lit(0))) * 2 > total))
 
 
-def daily_refresh(spark: SparkSession, responses: DataFrame, boards: DataFrame, envelopes: DataFrame,
-                  snapshots: DataFrame, payloads: DataFrame, taxonomy: DataFrame, store: str, work: str,
-                  schema: str = MART_SCHEMA) -> DataFrame:
-    """Store the landed days and rebuild the marts, if the outcome passes every test.
+def daily_refresh(warehouse: GrowingWarehouse, responses: DataFrame, boards: DataFrame, envelopes: DataFrame,
+                  taxonomy: DataFrame, landing: str) -> DataFrame:
+    """Store the landed days and bring the marts up to date, if the outcome passes every test.
 
-    ``snapshots`` and ``payloads`` are the store as it is, and ``envelopes``
-    what has landed besides ``responses``. New rows are first written under
-    ``work``, and the marts built and tested on the store as it would become.
-    Only then do payload versions, snapshot days and marts go to ``store`` and
-    the catalog's ``schema``, in this order. A commit that is cut short is
-    completed by running the job again. After a failed test, both stay as
-    they were.
+    ``envelopes`` holds what has landed besides ``responses``, whose
+    envelopes are written to ``landing``. The store and the marts as they
+    would become are written beside the old ones and tested. Only if no test
+    fails are they released, all in one step; otherwise, or if the job stops
+    before, readers keep both as they were.
 
     Returns the violations of every test, with ``committed``, the same in each row.
     """
-    write_envelopes(pack_envelopes(responses, boards), f"{work}/landing")
-    fetched = read_envelopes(spark, f"{work}/landing")
+    releases, spark = warehouse.releases, warehouse.spark
+    release = releases.latest()
+    write_envelopes(pack_envelopes(responses, boards), landing)
+    fetched = read_envelopes(spark, landing)
     landed = envelopes.select(*[f.name for f in ENVELOPE_READ.fields]).unionByName(fetched)
     observations = stored(explode_postings(landed), "observations")
-    days = [r[0] for r in landed.select("snapshot_date").distinct().collect()]
-    fresh = stored(unstored_payloads(observations, payloads), "new-payloads")
+    days = {r[0] for r in landed.select("snapshot_date").distinct().collect()}
+    with_rows = {r[0] for r in observations.select("snapshot_date").distinct().collect()}
 
-    new_rows = observations.select(*SNAPSHOT_COLUMNS)
-    all_rows = snapshots.filter(~F.col("snapshot_date").isin(days)).unionByName(new_rows)
-    all_payloads = payloads.unionByName(fresh)
-    wh = Warehouse(all_rows, all_payloads, taxonomy)
-    built = write_marts(wh, f"{work}/build")
+    release = put_payloads(releases, release, unstored_payloads(observations, release.read(spark, "payloads")))
+    release = warehouse.refreshed(put_days(releases, release, observations, days - with_rows))
+    built = {name: warehouse.mart(release, name) for name in MART_NAMES}
+    snapshots, payloads = release.read(spark, "snapshots"), release.read(spark, "payloads")
 
-    raw = history.rehydrate_presence(all_rows, all_payloads)
+    raw = history.rehydrate_presence(snapshots, payloads)
     columns = quality.check_columns(raw, taxonomy, built["dim_company"], built["dim_posting"],
                                     built["fct_posting_snapshot"], built["fct_posting_skill"])
     tables = quality.check_invariants(built["fct_posting_snapshot"], built["fct_posting_skill"]).select(
         F.when(F.col("rule") == "skill_grain", "fct_posting_skill").otherwise("fct_posting_snapshot").alias("target"),
         F.lit("").alias("column"), "rule", "violations")
-    unsound = history.reconcile_store(all_rows, all_payloads).select(
+    unsound = history.reconcile_store(snapshots, payloads).select(
         F.lit("store").alias("target"), F.lit("").alias("column"), F.lit("reconciled").alias("rule"),
         (F.col("orphan_rows") + F.col("duplicate_pairs")).alias("violations"))
     missed = failed_days(responses, fetched, boards).agg(F.count(F.lit(1)).alias("violations")).select(
@@ -66,9 +65,5 @@ def daily_refresh(spark: SparkSession, responses: DataFrame, boards: DataFrame,
 
     passed = results.filter("violations > 0").isEmpty()
     if passed:
-        append_payloads(fresh, store)
-        write_snapshot_days(new_rows, store)
-        with_rows = {r[0] for r in new_rows.select("snapshot_date").distinct().collect()}
-        clear_snapshot_days(spark, store, [d for d in days if d not in with_rows])
-        publish_build(spark, f"{work}/build", wh, schema)
+        releases.commit(release)
     return results.withColumn("committed", F.lit(passed))

@@ -28,9 +28,19 @@ VENDOR_FIELDS = {
 }
 
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the whole text is one JSON object and nothing else.
+
+    Parsers stop at the end of the first value. So the text is read as a field
+    of an object in which another field follows: only if the text is one whole
+    value does that field come to light.
+    """
+    read = F.from_json(F.concat(F.lit('{"text":'), text, F.lit(',"text ended":true}')),
+                       "`text ended` boolean", _STRICT_JSON)
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & read["text ended"], F.lit(False))
 
 
 def pack_envelopes(responses: DataFrame, boards: DataFrame) -> DataFrame:
@@ -106,7 +116,7 @@ def explode_postings(envelopes: DataFrame) -> DataFrame:
     """One observation per listed posting: key, content hash and raw text."""
     rows = envelopes.select("snapshot_date", "fetched_at", "ats", "company_name", "company_token",
                             "segment", F.explode("jobs").alias("payload"))
-    posting_id = F.get_json_object("payload", "$.id")
+    posting_id = F.when(is_json_object(F.col("payload")), F.get_json_object("payload", "$.id"))
     return rows.select(
         "snapshot_date", "fetched_at", "ats", "company_name", "company_token", "segment",
         posting_id.alias("posting_id"),
@@ -118,7 +128,7 @@ def explode_postings(envelopes: DataFrame) -> DataFrame:
 def payload_quarantine(envelopes: DataFrame) -> DataFrame:
     """Landed postings that cannot be keyed: not a JSON object, or no id."""
     rows = envelopes.select("snapshot_date", "company_token", F.explode("jobs").alias("payload"))
-    reason = (F.when(~F.coalesce(is_json_object(F.col("payload")), F.lit(False)), "unparsable")
+    reason = (F.when(~is_json_object(F.col("payload")), "unparsable")
               .when(F.get_json_object("payload", "$.id").isNull(), "missing_id"))
     return (rows.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("snapshot_date", "company_token", "reason", "payload"))

@@ -10,12 +10,15 @@ from collections import Counter
 
 import pytest
 
+from boardloom.plans import growing
 from boardloom.plans.capture import recapture_boards
+from boardloom.plans.growing import GrowingWarehouse
 from boardloom.plans.refresh import daily_refresh
 from boardloom.plans.repair import repair_store
-from boardloom.plans.warehouse import MART_NAMES, build_warehouse, mart_catalog
+from boardloom.plans.warehouse import MART_NAMES, Warehouse, build_warehouse, mart_catalog
+from boardloom.sources.releases import Releases
 from boardloom.sources.store import import_store, read_store_payloads, read_store_snapshots
-from boardloom.sources.tables import BOARDS, ENVELOPES, PAYLOADS, RESPONSES, SNAPSHOTS, read_table
+from boardloom.sources.tables import BOARDS, ENVELOPES, PAYLOADS, RESPONSES, SKILLS, SNAPSHOTS, read_table
 from tests import timeline as T
 
 D1, D2, D3 = T.DAYS
@@ -63,36 +66,40 @@ def test_catalog_counts_each_column(spark, tmp_path):
 def refresh(spark, work, taxonomy):
     """A store that holds two days gets a third from envelopes and a fourth from responses."""
     snaps, pays, skills = T.frames(spark, {d: T.LISTINGS[d] for d in (D1, D2)}, taxonomy)
-    store = str(work / "store")
-    import_store(snaps, pays, store)
+    releases = Releases(spark, str(work))
+    warehouse = GrowingWarehouse(releases, skills)
+    releases.commit(warehouse.refreshed(growing.import_store(releases, snaps, pays)))
+    before = releases.latest()
     boards = spark.createDataFrame([(t, *b) for t, b in T.BOARDS.items()],
                                    "company_token string, company_name string, ats string, segment string")
     bodies = {"acme": [T.ACME_1, T.ACME_3A], "birch": [T.BIRCH_A]}
     responses = spark.createDataFrame(
         [(t, D4, 200, json.dumps({"jobs": jobs}), dt.datetime(2026, 3, 4, 6)) for t, jobs in bodies.items()], RESPONSES)
     landed = spark.createDataFrame(T.envelope_rows({D3: T.LISTINGS[D3]}), ENVELOPES)
-    result = daily_refresh(spark, responses, boards.select(*[f.name for f in BOARDS]), landed,
-                           read_store_snapshots(spark, store), read_store_payloads(spark, store), skills, store,
-                           str(work / "run"), "refresh_test")
-    return store, result
+    result = daily_refresh(warehouse, responses, boards.select(*[f.name for f in BOARDS]), landed, skills,
+                           str(work / "landing"))
+    return warehouse, before, result
 
 
 def test_refresh_commits_store_and_marts_or_neither(spark, tmp_path):
-    store, result = refresh(spark, tmp_path / "good", T.TAXONOMY)
+    warehouse, _, result = refresh(spark, tmp_path / "good", T.TAXONOMY)
     assert {(r["violations"], r["committed"]) for r in result.collect()} == {(0, True)}
     assert result.count() == 33 == result.select("target", "column", "rule").distinct().count()
-    days = Counter(r["snapshot_date"] for r in read_store_snapshots(spark, store).collect())
+    now = warehouse.releases.latest()
+    days = Counter(r["snapshot_date"] for r in now.read(spark, "snapshots").collect())
     assert days == {D1: 4, D2: 3, D3: 3, D4: 3}
-    marts = rows(spark.table("refresh_test.dim_posting"))
-    assert {r["posting_key"] for r in spark.table("refresh_test.dim_posting").filter("is_open").collect()} == {
+    assert {r["posting_key"] for r in warehouse.mart(now, "dim_posting").filter("is_open").collect()} == {
         "acme:1", "acme:3", "birch:a"}
+    full = Warehouse(now.read(spark, "snapshots"), now.read(spark, "payloads"), spark.createDataFrame(T.TAXONOMY, SKILLS))
+    for name, df in full.marts().items():
+        assert rows(warehouse.mart(now, name).select(*df.columns)) == rows(df)
 
-    store, result = refresh(spark, tmp_path / "bad", BAD_TAXONOMY)
+    warehouse, before, result = refresh(spark, tmp_path / "bad", BAD_TAXONOMY)
     assert {r["committed"] for r in result.collect()} == {False}
     assert [r["rule"] for r in result.filter("violations > 0").collect()] == ["accepted_values"]
-    assert {r["snapshot_date"] for r in read_store_snapshots(spark, store).collect()} == {D1, D2}
-    assert read_store_payloads(spark, store).count() == 5
-    assert rows(spark.table("refresh_test.dim_posting")) == marts
+    assert warehouse.releases.latest() == before
+    assert {r["snapshot_date"] for r in before.read(spark, "snapshots").collect()} == {D1, D2}
+    assert before.read(spark, "payloads").count() == 5
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])

@@ -25,6 +25,9 @@ _INLINE_FLAGS = re.compile(r"\(\?[a-zA-Z-]+[):]")
 
 
 _WORD = re.compile(r"[A-Za-z0-9_]")
+#: A whole escape, such as \\b, \\x2b, \\u00e9 or \\p{L}.
+_ESCAPE = re.compile(r"\\(?:x\{[^}]*\}|x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|[pP]\{[^}]*\}|[pP].|k<[^>]*>|0[0-7]{1,3}|[1-9][0-9]*|c.|.)",
+                     re.S)
 _LEADING_WORD = re.compile(r"\\b([A-Za-z0-9_][A-Za-z0-9_ ]*)")
 
 
@@ -60,10 +63,12 @@ def to_java(pattern: str) -> str:
     out: list[str] = []
     i, n = 0, len(pattern)
     in_class = 0
+    after_word = False  # whether the item before is a plain letter, digit or underscore
     while i < n:
         ch = pattern[i]
+        before_is_word, after_word = after_word, bool(_WORD.match(ch)) and not in_class
         if ch == "\\" and i + 1 < n:
-            nxt = pattern[i + 1]
+            nxt, escape = pattern[i + 1], _ESCAPE.match(pattern, i).group()
             if nxt == "Q":
                 end = pattern.find("\\E", i + 2)
                 end = n if end < 0 else end + 2
@@ -74,15 +79,12 @@ def to_java(pattern: str) -> str:
                 if nxt == "s":
                     out.append(_SPACE_CHARS)
                 else:
-                    out.append(pattern[i:i + 2])
+                    out.append(escape)
             elif nxt == "b":
                 after = pattern[i + 2:i + 3]
-                before = pattern[i - 1:i] if i > 0 else ""
-                before_is_literal = bool(before) and _WORD.match(before) and \
-                    not (i >= 2 and pattern[i - 2] == "\\")
                 if after and _WORD.match(after) and pattern[i + 3:i + 4] not in ("?", "*", "{"):
                     out.append(f"(?<!{_W})")
-                elif before_is_literal:
+                elif before_is_word:
                     out.append(f"(?!{_W})")
                 else:
                     out.append(ASCII_BOUNDARY)
@@ -93,8 +95,12 @@ def to_java(pattern: str) -> str:
             elif nxt == "S":
                 out.append(f"[^{_SPACE_CHARS}]")
             else:
-                out.append(pattern[i:i + 2])
-            i += 2
+                out.append(escape)
+            i += len(escape)
+            continue
+        if ch == "&" and in_class:
+            out.append("\\&")  # Java would take && for an intersection
+            i += 1
             continue
         if ch == "[":
             if in_class == 0:

@@ -61,6 +61,18 @@ def latest_attributes(enriched: DataFrame, columns: list[str] | None = None) ->
             .select("posting_key", *[F.col(f"_row.{c}").alias(c) for c in rest]))
 
 
+def latest_listings(snap: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Of ``keyed_snapshots`` rows that name one of ``payloads``, each posting's latest (any one of ties).
+
+    Only keys of payloads are read. Joining the text afterwards moves it once
+    per posting instead of once per day.
+    """
+    key = F.concat(F.col("company_token"), F.lit(":"), F.col("posting_id"))
+    listed = snap.join(payloads.select("posting_key", "payload_hash"), ["posting_key", "payload_hash"], "left_semi")
+    row = F.max_by(F.struct(*snap.columns), F.col("snapshot_date")).alias("row")
+    return listed.filter(key.isNotNull()).groupBy(key.alias("key")).agg(row).select("row.*")
+
+
 def posting_lifecycle(enriched: DataFrame) -> DataFrame:
     """First and last day seen and the number of distinct days per posting; rows without a key are left out."""
     return enriched.filter(F.col("posting_key").isNotNull()).groupBy("posting_key").agg(

@@ -12,6 +12,8 @@ of payload versions, not with days of history.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,6 +100,11 @@ def staging_key() -> Column:
     return F.concat(F.col("company_token"), F.lit(":"), F.col("posting_id"))
 
 
+def role_key() -> Column:
+    """The role of a snapshot row joined to its payload version."""
+    return F.md5(F.concat(F.col("company_token"), F.lit("|"), F.col("title_norm")))
+
+
 def _normalize(raw: DataFrame, vendor: str) -> DataFrame:
     parsed = _with_fields(raw.filter(F.col("ats") == vendor))
     attrs = VENDOR_ATTRIBUTES[vendor]()
@@ -134,17 +141,19 @@ def enrich(staging: DataFrame) -> DataFrame:
         classify.job_family().alias("job_family"))
 
 
-def payload_versions(payloads: DataFrame, with_text: bool = True) -> DataFrame:
+def payload_versions(payloads: DataFrame, with_text: bool = True, keep: Sequence[str | Column] = ()) -> DataFrame:
     """Each stored payload row read both ways, one row per vendor reading.
 
     Columns: ``posting_key``, ``payload_hash``, ``ats``, the payload
     attributes of staging (``description_text`` only when ``with_text``),
     ``title_norm`` and the three title labels. Rows with a NULL key are
     left out: no snapshot row can point at them. The snapshot row's vendor
-    picks which reading applies, so a join on ``ats`` selects it.
+    picks which reading applies, so a join on ``ats`` selects it. ``keep``
+    names columns of ``payloads`` to carry along.
     """
     parsed = _with_fields(payloads.filter(F.col("posting_key").isNotNull())
-                          .select("posting_key", "payload_hash", "payload"))
+                          .select("posting_key", "payload_hash", "payload", *keep))
+    kept = [c for c in parsed.columns if not c.startswith("_j_") and c not in ("posting_key", "payload_hash", "payload")]
     folded = parsed.withColumn("_title_folded", fold_case(_j("title")))
     t = F.col("_title_folded")
     labelled = folded.select(
@@ -161,7 +170,7 @@ def payload_versions(payloads: DataFrame, with_text: bool = True) -> DataFrame:
                                  *[values[c].alias(c) for c in attrs]))
     return labelled.select(
         "posting_key", "payload_hash", "title_norm", "seniority_band",
-        "is_people_leadership", "job_family",
+        "is_people_leadership", "job_family", *kept,
         F.inline(F.array(*readings)))
 
 
@@ -184,10 +193,16 @@ def keyed_snapshots(snapshots: DataFrame, as_of=None) -> DataFrame:
     return snap if as_of is None else snap.filter(F.col("snapshot_date") <= F.lit(as_of).cast("date"))
 
 
-def latest_day(snap: DataFrame, versions: DataFrame):
-    """The last day on which ``snap`` lists one of ``versions``, found from keys alone."""
+def day_range(snap: DataFrame, versions: DataFrame) -> tuple:
+    """The first and last day on which ``snap`` lists one of ``versions``, found from keys alone."""
     keys = [c for c in VERSION_KEYS if c in versions.columns]
-    return snap.join(versions.select(*keys), keys, "left_semi").agg(F.max("snapshot_date")).first()[0]
+    listed = snap.join(versions.select(*keys), keys, "left_semi")
+    return tuple(listed.agg(F.min("snapshot_date"), F.max("snapshot_date")).first())
+
+
+def latest_day(snap: DataFrame, versions: DataFrame):
+    """The last day on which ``snap`` lists one of ``versions``."""
+    return day_range(snap, versions)[1]
 
 
 def postings_of_versions(snap: DataFrame, versions: DataFrame) -> DataFrame:
@@ -200,5 +215,5 @@ def postings_of_versions(snap: DataFrame, versions: DataFrame) -> DataFrame:
     return joined.select(
         staging_key().alias("posting_key"),
         *[cols[c].alias(c) for c in STAGING_COLUMNS[1:]],
-        F.md5(F.concat(F.col("company_token"), F.lit("|"), F.col("title_norm"))).alias("requisition_key"),
+        role_key().alias("requisition_key"),
         "seniority_band", "is_people_leadership", "job_family")

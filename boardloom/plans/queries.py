@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardloom.functions.text import html_to_text as clean_html
-from boardloom.operators import analytics, classify, marts as M, quality, reports
+from boardloom.operators import analytics, classify, market, marts as M, quality, reports
 from boardloom.operators import skills as K
 from boardloom.plans import capture, growing, incremental, refresh, repair, site, warehouse as W
 from boardloom.session import new_work_dir
 from boardloom.sources import history, landing, store as S
 from boardloom.sources.releases import Releases
 from boardloom.sources.sinks import write_table
-from boardloom.sources.tables import ENVELOPES, JSON_TIMESTAMP_FORMAT, Store
+from boardloom.sources.tables import ENVELOPES, JSON_TIMESTAMP_FORMAT, Store, default_skills
 from boardloom.streaming import jobs as streams
 
 AS_OF_DEFAULT = dt.date(2026, 11, 15)
@@ -53,6 +53,12 @@ def pack_envelopes(spark, folder):
             .json(path).select(*landing.ENVELOPE_COLUMNS))
 
 
+def board_health(spark, folder):
+    """Which boards of the registry still answer, and for how long silent ones have been missing."""
+    st = Store(spark, folder)
+    return landing.board_health(st.boards, landing.pack_envelopes(st.responses, st.boards), st.snapshots)
+
+
 def board_coverage(spark, folder):
     """Per landed day: registry boards, boards landed and skipped, postings, majority flag."""
     st = Store(spark, folder)
@@ -140,6 +146,12 @@ def stream_open_postings_by_company(spark, folder):
     return streams.open_postings_by_company(spark, work)
 
 
+def stream_new_posting_alerts(spark, folder, families=market.DATA_FAMILIES):
+    """Stream the envelopes; postings in data roles that the store does not know, each once."""
+    return streams.alert_stream(spark, streams.envelope_stream(spark, folder), Store(spark, folder).snapshots, families,
+                                new_work_dir(spark, "alerts"))
+
+
 def rehydrate(spark, folder):
     """Raw postings: each snapshot row with the payload version it names."""
     return _wh(spark, folder).raw
@@ -249,7 +261,7 @@ def title_changes(spark, folder):
 
 def latest_attributes(spark, folder):
     """Each posting's row on its latest snapshot day."""
-    return M.latest_attributes(_wh(spark, folder).enriched)
+    return _wh(spark, folder).latest
 
 
 def posting_lifecycle(spark, folder):
@@ -554,3 +566,34 @@ def posting_events(spark, folder):
 def pay_by_role(spark, folder):
     """Median pay ranges of open postings, by job family and seniority."""
     return analytics.pay_by_role(_wh(spark, folder).dim_posting)
+
+
+def posting_survival(spark, folder):
+    """Share of each job family's postings that stay up longer than so many days."""
+    return market.posting_survival(_wh(spark, folder).dim_posting)
+
+
+def company_tech_stack(spark, folder):
+    """Skills each company has asked for, since when, and whether it still does."""
+    wh = _wh(spark, folder)
+    return market.company_tech_stack(wh.fct_posting_skill, wh.enriched_thin)
+
+
+def market_shift(spark, folder, before=None, after=None):
+    """Shares of open roles by family, seniority and skill on two days, by default the first and the last."""
+    wh = _wh(spark, folder)
+    first, last = wh.first_and_last_day()
+    return market.market_shift(wh.snap, wh.payloads, wh.taxonomy_rows, before or first, after or last)
+
+
+def taxonomy_gaps(spark, folder):
+    """Terms that open data roles ask for and the taxonomy misses."""
+    wh = _wh(spark, folder)
+    last = wh.first_and_last_day()[1]
+    return market.taxonomy_gaps(wh.latest.filter(F.col("snapshot_date") == F.lit(last)), wh.taxonomy_rows)
+
+
+def compare_taxonomies(spark, folder):
+    """What switching between the default taxonomy and the folder's would change, per skill."""
+    wh = _wh(spark, folder)
+    return market.compare_taxonomies(wh.snap, wh.payloads, default_skills(spark), wh.taxonomy)

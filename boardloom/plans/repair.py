@@ -5,26 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardloom.sources.history import VERSION_KEY, rehydrate, require_reconciled
+from boardloom.sources.history import VERSION_KEY, rehydrate, require_reconciled, single_versions
 from boardloom.sources.landing import explode_postings
 from boardloom.sources.sinks import stored, write_table
 from boardloom.sources.store import import_store, read_store_payloads, read_store_snapshots
 from boardloom.sources.tables import PAYLOAD_COLUMNS, SNAPSHOT_COLUMNS
 
 
-def single_versions(payloads: DataFrame) -> DataFrame:
-    """``payloads`` with one row, the earliest, for each version stored more than once.
-
-    Unkeyed rows stay as they are. Only the text of repeated versions is shuffled.
-    """
-    repeated = (payloads.filter(F.col("posting_key").isNotNull()).groupBy(*VERSION_KEY)
-                .count().filter("count > 1").select(*VERSION_KEY))
-    first = (payloads.join(repeated, VERSION_KEY, "left_semi").groupBy(*VERSION_KEY)
-             .agg(F.min(F.struct("first_seen_date", "payload")).alias("first"))
-             .select(*VERSION_KEY, "first.first_seen_date", "first.payload"))
-    return payloads.join(repeated, VERSION_KEY, "left_anti").select(*PAYLOAD_COLUMNS).unionByName(first)
-
-
 def repair_store(snapshots: DataFrame, payloads: DataFrame, envelopes: DataFrame, folder: str) -> DataFrame:
     """Write a sound store and its raw postings under ``folder``; what became of each day's rows.
 

@@ -91,6 +91,17 @@ class Warehouse:
         return normalize.enrich_postings(self.snap.filter(F.col("snapshot_date") == F.lit(day)), self.payloads,
                                          with_text=False)
 
+    @cached_property
+    def latest(self) -> DataFrame:
+        """Each posting's enriched row on its latest day; its text is joined once that row is chosen."""
+        rows = marts.latest_listings(self.snap, self.payloads)
+        versions = normalize.payload_versions(history.single_versions(self.payloads))
+        return normalize.postings_of_versions(rows, versions)
+
+    def first_and_last_day(self) -> tuple:
+        """The first and the last day with an enriched row, found from keys alone."""
+        return normalize.day_range(self.snap, self.payloads)
+
     @cached_property
     def skills_latest(self) -> DataFrame:
         """The rows of the skill bridge on its latest day."""

@@ -7,7 +7,7 @@ exploded postings with their key and content hash.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardloom.sources.tables import ENVELOPE_READ, ENVELOPES, JSON_TIMESTAMP_FORMAT
@@ -48,16 +48,18 @@ def pack_envelopes(responses: DataFrame, boards: DataFrame) -> DataFrame:
 
     Keeps rows with status 200 whose body is a JSON object, joined to the
     registry. A body without ``jobs`` is an error for most vendors and an
-    empty board for those in ``EMPTY_WITHOUT_JOBS``.
+    empty board for those in ``EMPTY_WITHOUT_JOBS``; ``jobs`` that are not a
+    list are an error for all.
     """
     ok = responses.filter((F.col("http_status") == 200) & F.col("body").isNotNull()
                           & is_json_object(F.col("body")))
     parsed = ok.select("company_token", "snapshot_date", "fetched_at",
-                       F.from_json("body", "jobs array<string>")["jobs"].alias("jobs"))
+                       F.from_json("body", "jobs array<string>")["jobs"].alias("jobs"),
+                       F.get_json_object("body", "$.jobs").isNull().alias("_absent"))
     joined = parsed.join(boards.select("company_token", "company_name", "ats", "segment"),
                          "company_token", "inner")
     jobs = F.when(F.col("jobs").isNotNull(), F.col("jobs")) \
-        .when(F.col("ats").isin(*EMPTY_WITHOUT_JOBS), F.array().cast("array<string>"))
+        .when(F.col("_absent") & F.col("ats").isin(*EMPTY_WITHOUT_JOBS), F.array().cast("array<string>"))
     return (joined.withColumn("jobs", jobs).filter(F.col("jobs").isNotNull())
             .withColumn("posting_count", F.size("jobs").cast("long"))
             .select(*ENVELOPE_COLUMNS))
@@ -112,6 +114,27 @@ def board_coverage(boards: DataFrame, envelopes: DataFrame, only: str | None = N
                     ((total - landed) * 2 > total).alias("majority_failed")))
 
 
+def board_health(boards: DataFrame, packed: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Whether each board of the registry still answers, and on how many days it has been missing since it last did.
+
+    ``packed`` holds the envelopes of the latest fetch. ``status`` is ``OK``
+    with postings, ``EMPTY`` without, and ``--`` if the board did not answer or
+    no fetcher supports its vendor.
+    """
+    answers = packed.groupBy("company_token").agg(F.sum(F.size("jobs")).cast("long").alias("_jobs"))
+    last = snapshots.groupBy("company_token").agg(F.max("snapshot_date").alias("last_listed_date"))
+    # There are only as many days as the store has; each is followed by those after it.
+    days = snapshots.select("snapshot_date").distinct()
+    after = days.select(F.col("snapshot_date").alias("last_listed_date"),
+                        (F.row_number().over(Window.orderBy(F.desc("snapshot_date"))) - 1).cast("long").alias("_after"))
+    fetched = F.when(F.col("ats").isin(*VENDOR_FIELDS), F.col("_jobs"))
+    status = F.when(fetched > 0, "OK").when(fetched == 0, "EMPTY").otherwise("--")
+    return (boards.join(answers, "company_token", "left").join(last, "company_token", "left")
+            .join(after, "last_listed_date", "left")
+            .select("company_token", "ats", status.alias("status"), F.coalesce(fetched, F.lit(0)).alias("postings"),
+                    "last_listed_date", F.coalesce("_after", days.agg(F.count(F.lit(1))).scalar()).alias("silent_days")))
+
+
 def explode_postings(envelopes: DataFrame) -> DataFrame:
     """One observation per listed posting: key, content hash and raw text."""
     rows = envelopes.select("snapshot_date", "fetched_at", "ats", "company_name", "company_token",

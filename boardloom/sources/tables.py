@@ -7,9 +7,14 @@ single ``NAME.parquet`` file/folder or partitioned by a date column.
 
 from __future__ import annotations
 
+import csv
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from boardloom.session import path_exists
+
 S = T.StringType()
 
 BOARDS = T.StructType([
@@ -69,6 +74,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in schema.fields])
 
 
+def default_skills(spark: SparkSession) -> DataFrame:
+    """The skill taxonomy that comes with this package."""
+    with Path(__file__).with_name("default_skills.csv").open(newline="") as rows:
+        return spark.createDataFrame([tuple(r) for r in csv.reader(rows)][1:], SKILLS)
+
+
 class Store:
     """The tables of one folder, read lazily by name.
 
@@ -107,4 +118,7 @@ class Store:
 
     @property
     def skills(self) -> DataFrame:
-        return self.table("skills")
+        """The folder's taxonomy, or the default one if it has none."""
+        if path_exists(self.spark, f"{self.folder}/skills.parquet"):
+            return self.table("skills")
+        return default_skills(self.spark)

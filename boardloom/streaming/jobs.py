@@ -14,12 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
+from boardloom.operators.normalize import payload_versions
+from boardloom.session import settings
 from boardloom.sources.landing import explode_postings
 from boardloom.sources.store import (append_payloads, clear_snapshot_days, read_store_payloads, read_store_snapshots,
                                      unstored_payloads, write_snapshot_days)
 from boardloom.sources.tables import ENVELOPES, SNAPSHOT_COLUMNS, SNAPSHOTS
 
 
+ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # no disk reserved ahead of need
+}
+
 # Observation log rows: snapshot columns, the posting text and the batch id.
 LOG_SCHEMA = T.StructType(SNAPSHOTS.fields + [T.StructField("payload", T.StringType()),
                                               T.StructField("batch_id", T.LongType())])
@@ -121,3 +129,28 @@ def snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def envelope_stream(spark: SparkSession, folder: str) -> DataFrame:
     return file_stream(spark, folder, ENVELOPES, "envelopes.parquet")
+
+
+def alert_stream(spark: SparkSession, envelopes: DataFrame, snapshots: DataFrame, families: list[str],
+                 work: str) -> DataFrame:
+    """Postings in some job families that are newer than the store, each alerted once; all alerts so far.
+
+    ``envelopes`` is a stream. A listing counts if it is dated after the last
+    stored day and its posting is not in ``snapshots``. Which postings have
+    been alerted is kept as state below ``work``, without expiry and on disk,
+    and the alerts are written exactly once. So a restart goes on where the
+    last run ended.
+    """
+    latest = snapshots.agg(F.max("snapshot_date")).first()[0]
+    known = snapshots.filter(F.col("posting_key").isNotNull()).select("posting_key").distinct()
+    listed = explode_postings(envelopes).filter(F.col("posting_key").isNotNull())
+    if latest is not None:
+        listed = listed.filter(F.col("snapshot_date") > F.lit(latest))
+    titled = payload_versions(listed, with_text=False, keep=["company_token", F.col("ats").alias("vendor")])
+    alerts = (titled.filter((F.col("ats") == F.col("vendor")) & F.col("job_family").isin(*families))
+              .join(known, "posting_key", "left_anti")
+              .select("posting_key", "company_token", "title", "job_family", "job_url").dropDuplicates(["posting_key"]))
+    with settings(spark, ON_DISK_STATE):
+        (alerts.writeStream.format("parquet").option("path", f"{work}/alerts")
+         .option("checkpointLocation", f"{work}/alert-progress").trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(alerts.schema).parquet(f"{work}/alerts")

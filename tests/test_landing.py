@@ -10,7 +10,9 @@ from collections import Counter
 import pytest
 
 from boardloom.plans import queries as Q
+from boardloom.sources import landing
 from boardloom.sources.landing import VENDOR_FIELDS
+from boardloom.sources.tables import BOARDS, ENVELOPES, RESPONSES
 
 
 def folder(data_dir, name="sf0.01"):
@@ -155,3 +157,19 @@ def test_capture_again_and_on_the_next_day(spark, tmp_path):
     assert [(r["snapshot_date"], r["postings"], r["new_payloads"]) for r in rows] == [(after, 3, 1)]
     with pytest.raises(CaptureFailed):
         capture(dt.date(2026, 1, 7), a=None, b=None)
+
+
+def test_text_beyond_one_json_object_is_refused(spark):
+    """Bodies and postings that are cut or padded, made up for the test."""
+    bad = ['{"id": 5} xyz', '{"id": 5}{"id": 6}', "{'id': 5}", '{"id": 5', '{"id": 5}}', "[5]", ""]
+    good = ['{"id": 5}', ' {"id": 5, "title": "a }{ b"}\n']
+    day = dt.date(2026, 3, 1)
+    envelope = spark.createDataFrame([("Acme", "acme", "greenhouse", None, day, None, 9, bad + good)], ENVELOPES)
+    assert [r["posting_id"] for r in landing.explode_postings(envelope).collect()] == [None] * len(bad) + ["5"] * 2
+    assert {r["payload"]: r["reason"] for r in landing.payload_quarantine(envelope).collect()} == dict.fromkeys(bad, "unparsable")
+
+    bodies = ['{"jobs": [{"id":1}]} <html>', "{'jobs': []}", '{"jobs": [{"id":1}]', '{"jobs": {"id": 1}}', '{"jobs": [{"id":1}]}', "{}"]
+    responses = spark.createDataFrame([(f"b{i}", day, 200, b, None) for i, b in enumerate(bodies)], RESPONSES)
+    boards = spark.createDataFrame([(f"b{i}", "B", "ashby", None) for i in range(len(bodies))], BOARDS)
+    assert {r["company_token"]: r["jobs"] for r in landing.pack_envelopes(responses, boards).collect()} == {
+        "b4": ['{"id":1}'], "b5": []}

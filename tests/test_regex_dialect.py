@@ -78,3 +78,14 @@ def test_guards_hold_on_every_match(patterns):
         for text in sample:
             if rx.search(text):
                 assert any(g in text for g in guards), (p, text)
+
+
+def test_escapes_and_ampersands(spark):
+    """An escape's last digit is no letter before a boundary, and && in a class is two ampersands."""
+    patterns = [r"r[&&]d", r"[a-z&&b]x", r"c\x2b\x2b\b", r"\x63\b", r"café\b", r"(a)\1\b", r"a\b", r"[\x26&]d"]
+    sample = ["r&d", "rd", "r&&d", "c++ dev", "c++x", "c", "cx", "café", "caféx", "aa", "aab", "&x", "ax", "bx", "&d"]
+    df = spark.createDataFrame([(t,) for t in sample], "t string")
+    found = df.select("t", *[F.col("t").rlike(to_java(p)).alias(str(i)) for i, p in enumerate(patterns)]).collect()
+    for row in found:
+        for i, p in enumerate(patterns):
+            assert row[str(i)] == bool(re.search(p, row["t"], re.ASCII)), (p, row["t"])

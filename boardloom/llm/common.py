@@ -65,12 +65,13 @@ def numbered(df: DataFrame, key: str, order: list[str], name: str, chunks: int =
             .drop("_chunk", "_first"))
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``; a row repeated word for word stays once."""
-    once = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    chosen = ids.select(F.col("doc_id").alias("_id"))
-    return (docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-            .withColumn("_hash", F.xxhash64("text"))
-            .withColumn("_before", F.lag("_hash").over(once))
-            .filter(F.col("_before").isNull() | (F.col("_before") != F.col("_hash")))
-            .drop("_hash", "_before"))
+def row_key() -> Column:
+    """A digest of a document's id and whole text, which only repeated rows share."""
+    return F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), "text").cast("binary"))
+
+
+def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is in ``keys``; a row repeated word for word stays once."""
+    once = Window.partitionBy("row_key").orderBy(F.lit(1))
+    return (docs.withColumn("row_key", row_key()).join(keys.select("row_key"), "row_key", "left_semi")
+            .withColumn("_copy", F.row_number().over(once)).filter("_copy = 1").select(*docs.columns))

@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from boardloom.llm.common import written
 
 
+def _smallest(pairs: DataFrame) -> DataFrame:
+    """The smallest of each ``u`` and its neighbours ``v``.
+
+    Written, since Spark splits a hub's links over tasks only where both
+    sides of the join come straight from tables.
+    """
+    return written(pairs.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("least")),
+                   "smallest-neighbours")
+
+
 def _hang(pairs: DataFrame) -> DataFrame:
     """From neighbours ``u, v``: hang each ``v`` and ``u`` on the smallest of ``u`` and its neighbours."""
-    least = pairs.groupBy("u").agg(F.min("v").alias("least")).select(
-        "u", F.least("u", "least").alias("least"))
+    least = _smallest(pairs)
     hung = pairs.join(least, "u")
     return hung.select(F.col("v").alias("b"), F.col("least").alias("a")).unionByName(
         least.select(F.col("u").alias("b"), F.col("least").alias("a")))
@@ -34,10 +43,9 @@ def connect(edges: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = _turned(edges).unionByName(edges.select(F.col("a").alias("u"), F.col("b").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("least"))
-        outward = (both.filter("v > u").join(least, "u")
+        outward = (both.filter("v > u").join(_smallest(both), "u")
                    .select(F.col("least").alias("a"), F.col("v").alias("b")).distinct())
-        inward = _hang(_turned(outward)).filter("a < b").distinct()
+        inward = _hang(_turned(written(outward, "links"))).filter("a < b").distinct()
         edges = written(inward, "links")
         now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor("a"), F.bit_xor("b")).first()
         if now == seen:

@@ -7,7 +7,6 @@ answer is. Letter case plays no part.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import zstandard
@@ -16,11 +15,10 @@ from pyspark.sql import functions as F
 
 from boardloom.llm.common import map_texts
 
-#: Passages per language that a dictionary is made of, and the characters taken of each.
+#: Passages per language that a dictionary is made of, and the characters taken of each, from anywhere in a text.
 PASSAGES, PASSAGE_CHARS = 128, 2000
 #: Texts are compressed in blocks of so many bytes; in longer ones, a text's own words replace the dictionary's.
 BLOCK = 4096
-LETTER = re.compile(r"[^\W\d_]")
 LEVEL = 6
 UNKNOWN = "und"
 
@@ -30,14 +28,20 @@ def learn(docs: DataFrame, passages: int = PASSAGES) -> dict[str, bytes]:
 
     The documents are chosen by the hash of their id, one for each of
     ``passages`` ranges, so the sample has the same bound at every size and
-    needs neither a sort nor a shuffle of texts.
+    needs neither a sort nor a shuffle of texts. The hash also chooses the
+    place in the whole text that a passage is taken from, so what many
+    documents open with, such as a notice in another language, weighs no more
+    than its share.
     """
     known = docs.filter("lang is not null and doc_id is not null")
     at = F.xxhash64("doc_id")
     ids = (known.groupBy("lang", F.pmod(at, F.lit(passages)).alias("range"))
            .agg(F.min(F.struct(at.alias("hash"), "doc_id")).alias("first"), F.count(F.lit(1)).alias("n"))
            .select("range", "n", F.col("first.doc_id").alias("doc_id")))
-    chosen = known.select("doc_id", "lang", F.coalesce(F.substring("text", 1, PASSAGE_CHARS), F.lit("")).alias("passage"))
+    places = F.greatest(F.lit(1), F.char_length("text") - PASSAGE_CHARS + 1)
+    start = F.pmod(F.xxhash64("doc_id", F.lit("place")), places).cast("int") + 1
+    passage = F.coalesce(F.substring("text", start, F.lit(PASSAGE_CHARS)), F.lit(""))
+    chosen = known.select("doc_id", "lang", passage.alias("passage"))
     found = chosen.join(F.broadcast(ids), "doc_id").select("lang", "range", "n", "passage").collect()
     texts: dict[str, list[str]] = {}
     for row in sorted(found):
@@ -59,7 +63,7 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.
 
 def classify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> tuple[str, float, float]:
     """The language, a score from 0 to 1 and the margin over the runner-up as a share of its size."""
-    if not dictionaries or not LETTER.search(text or ""):
+    if not dictionaries or not any(map(str.isalpha, text or "")):
         return UNKNOWN, 0.0, 0.0
     data = text.lower().encode()
     blocks = [data[i:i + BLOCK] for i in range(0, len(data), BLOCK)]

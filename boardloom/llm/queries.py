@@ -64,14 +64,16 @@ def document_languages(spark, folder):
     docs, fold = read_documents(spark, folder), fold_of(F.col("doc_id"), 3)
     known = language_id.learn(docs.filter(fold != 1))
     return language_id.identify(docs, known).select(
-        "doc_id", (fold == 1).alias("held_out"), "lang_pred", "score")
+        "doc_id", (fold == 1).alias("held_out"), "lang_pred", "score", "sure")
 
 
 def rule_verdicts(spark, folder):
     """Text statistics of every document and whether quality rules keep it."""
     measured = written(quality_rules.measured(read_documents(spark, folder)), "text-statistics")
     chosen = quality_rules.cutoffs(measured, read_labels(spark, folder))
-    return quality_rules.judge(measured, chosen)
+    judged = quality_rules.judge(measured, chosen)
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def source_mix(spark, folder):

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardloom.llm.common import map_texts, written
+from boardloom.llm.common import map_texts, row_key, written
 from boardloom.llm.components import connect
 
 SEED = 42
@@ -45,11 +45,12 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, fingerprint`` for each row."""
+    """``doc_id, row_key, fingerprint`` for each row."""
     def rows(batch: dict[str, list]) -> dict[str, list]:
-        return {"doc_id": batch["doc_id"], "fingerprint": [fingerprint(t, shingle_words) for t in batch["text"]]}
+        return batch | {"fingerprint": [fingerprint(t, shingle_words) for t in batch["text"]]}
 
-    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), rows, "doc_id long, fingerprint long")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text"), rows,
+                     "doc_id long, row_key string, fingerprint long")
 
 
 def flips(radius: int) -> list[int]:
@@ -73,7 +74,7 @@ def links(prints: DataFrame, radius: int = 1) -> DataFrame:
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 1) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for each row.
+    """``doc_id, fingerprint, component_id, kept, row_key`` for each row.
 
     Documents belong to one component if a chain of fingerprints connects
     them, each within ``2 * radius`` bits of the next; its number is the
@@ -82,13 +83,19 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 1) ->
     ``shingle_words`` words is one shingle. Null, empty and blank texts have
     the fingerprint zero and are linked like any other. Rows without
     ``doc_id`` take part; a component of such rows alone has a null number.
+    ``kept`` marks the row that stands for its component: the one with the
+    smallest ``doc_id``, or any of those without one; repeated rows share it.
     """
     prints = written(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    distinct = written(prints.groupBy("fingerprint").agg(F.min(first).alias("first")), "distinct-fingerprints")
     groups = connect(links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     labelled = distinct.join(groups, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
-    numbers = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_print = labelled.join(numbers, "component").select("fingerprint", "component_id")
+    firsts = written(labelled.groupBy("component").agg(F.min("first").alias("first")), "component-firsts")
+    by_print = written(labelled.select("fingerprint", "component").join(firsts, "component")
+                       .select("fingerprint", F.col("first.doc_id").alias("component_id"), F.col("first.row_key").alias("_first")),
+                       "component-numbers")
     return (prints.join(by_print, "fingerprint")
-            .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
+            .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id",
+                    (F.col("row_key") == F.col("_first")).alias("kept"), "row_key"))

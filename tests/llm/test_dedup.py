@@ -10,7 +10,7 @@ from collections import defaultdict
 import xxhash
 from pyspark.sql import functions as F
 
-from boardloom.llm.common import with_ids
+from boardloom.llm.common import rows_with_keys
 from boardloom.llm.components import connect
 from boardloom.llm.exact_dedup import exact_dedup, keep_state
 from boardloom.llm.simhash import links, simhash_groups
@@ -36,7 +36,7 @@ def test_exact_dedup(spark):
             want[i] = (keep, len(ids), i == keep, hashlib.sha256(content.encode()).hexdigest())
     for digest in (None, lambda text: F.char_length(text).cast("string")):  # the second one collides
         made = exact_dedup(table(spark, TEXTS), **({"digest": digest} if digest else {}))
-        assert {r[0]: tuple(r)[1:] for r in made.collect()} == want
+        assert {r[0]: tuple(r)[1:5] for r in made.collect()} == want
 
 
 def test_exact_dedup_odd_rows(spark):
@@ -45,14 +45,45 @@ def test_exact_dedup_odd_rows(spark):
     assert len(rows) == 5 and sum(r["kept"] for r in rows) == 2
     assert {r["keep_id"] for r in rows} == {1, None}
     assert exact_dedup(docs.limit(0)).count() == 0
-    assert with_ids(docs, docs.limit(2)).count() == 1
+    assert sorted(map(str, rows_with_keys(docs, exact_dedup(docs).filter("kept")).collect())) == [
+        "Row(doc_id=1, text='a')", "Row(doc_id=None, text='b')"]
+
+
+def test_rows_without_id_or_with_a_shared_id_stay_apart(spark):
+    docs = spark.createDataFrame([(None, "a"), (None, "a "), (None, " a"), (None, "c"), (3, "d"), (3, "e"), (2, "e")],
+                                 "doc_id long, text string")
+    kept = rows_with_keys(docs, exact_dedup(docs).filter("kept")).collect()
+    assert sorted(((r[0] or 0), r[1].strip()) for r in kept) == [(0, "a"), (0, "c"), (2, "e"), (3, "d")]
+    far = "one two three four five six seven eight nine"
+    docs = spark.createDataFrame([(None, far), (None, far), (None, far.upper()), (5, "x"), (5, "y y y"), (4, "X")],
+                                 "doc_id long, text string")
+    kept = rows_with_keys(docs, simhash_groups(docs).filter("kept")).collect()
+    assert sorted(((r[0] or 0), r[1].lower()) for r in kept) == [(0, far), (4, "x"), (5, "y y y")]
+
+
+def test_later_documents_meet_earlier_texts(spark):
+    """The second digest, a text's length, covers many texts; each must still meet only its own copies."""
+    first = [(1, "a b"), (2, "cd"), (3, "cd "), (4, "xyz")]
+    second = [(5, "ab"), (6, "dc"), (7, "c  d "), (8, "new text"), (9, None), (2, "cd")]
+    schema = "doc_id long, text string"
+    groups = defaultdict(list)
+    for i, text in first + second:
+        groups[re.sub(r"\s", "", text or "")].append((-len(text or ""), i))
+    for extra in ({}, {"digest": lambda text: F.char_length(text).cast("string")}):
+        state = new_work_dir(spark, "days")
+        days = [spark.createDataFrame(rows, schema) for rows in (first, second)]
+        exact_dedup(days[0], state=state, earlier=days[0].limit(0), **extra).collect()
+        found = exact_dedup(days[1], state=state, earlier=days[0], **extra).collect()
+        assert {(r["doc_id"], r["keep_id"], r["group_size"]) for r in found} == {
+            (i, min(groups[re.sub(r"\s", "", t or "")])[1], len(groups[re.sub(r"\s", "", t or "")])) for i, t in second}
+        assert {r["doc_id"] for r in found if r["kept"]} == {6, 7, 8, 9}
 
 
 def test_state_goes_on_from_day_to_day(spark):
     work = new_work_dir(spark, "two-days")
-    schema = "digest string, doc_id long, n_chars int, locator long"
-    days = [[("x", 5, 3, 0), ("x", 4, 3, 1), ("y", 6, 1, 2)], [("x", 9, 8, 3), ("x", 2, 3, 4), ("z", 1, 1, 5)]]
-    want = [{("x", 2, 4, 1), ("y", 1, 6, 2)}, {("x", 4, 9, 3), ("y", 1, 6, 2), ("z", 1, 1, 5)}]
+    schema = "digest string, doc_id long, n_chars int, locator string"
+    days = [[("x", 5, 3, "0"), ("x", 4, 3, "1"), ("y", 6, 1, "2")], [("x", 9, 8, "3"), ("x", 2, 3, "4"), ("z", 1, 1, "5")]]
+    want = [{("x", 2, 4, "1"), ("y", 1, 6, "2")}, {("x", 4, 9, "3"), ("y", 1, 6, "2"), ("z", 1, 1, "5")}]
     for rows, kept in zip(days, want):
         spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{work}/feed")
         state = keep_state(spark.readStream.schema(schema).parquet(f"{work}/feed"), work)

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import zstandard
 from pyspark.sql import functions as F
 
 from boardloom.llm import language_id, quality_classifier, quality_rules
@@ -111,3 +112,25 @@ def test_languages_on_held_out_texts(spark):
     assert silent == {i for i, t in enumerate(ODD) if not any(c.isalpha() for c in t or "")}
     assert language_id.learn(docs.limit(0)) == {}
     assert {r[1] for r in language_id.identify(odd, {}).collect()} == {"und"}
+
+
+def test_shared_headers_are_not_learned_and_signs_are_no_letters(spark):
+    """Every document opens with the same long notice in another language."""
+    rng = random.Random(9)
+    own = {"xa": "mara lotu sena piko rulan tesi".split(), "xb": "grond vach ulft brim skade wern".split()}
+    notice = " ".join(rng.choice("this notice must stay with every copy of the text".split()) for _ in range(600)) + "\n"
+    texts = {lang: [notice + " ".join(rng.choice(words) for _ in range(3000)) for _ in range(30)] for lang, words in own.items()}
+    rows = [(i * 2 + k, text, lang) for k, (lang, found) in enumerate(texts.items()) for i, text in enumerate(found)]
+    known = language_id.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    share = {lang: sum(w in content.decode() for w in own[lang]) / len(own[lang]) for lang, content in known.items()}
+    assert share == {"xa": 1, "xb": 1}
+    odd = [" ".join(rng.choice(words) for _ in range(60)) for words in own.values()] + ["\u00bd \u00b2 \u2460", "12 _ 3", "\u4e16"]
+    found = language_id.identify(spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string"), known).collect()
+    langs = {r["doc_id"]: r["lang_pred"] for r in found}
+    assert [langs[i] for i in range(4)] == ["xa", "xb", "und", "und"] and langs[4] != "und"
+
+    # The answer is the dictionary that a plain compressor makes the most of.
+    for text in odd[:2]:
+        sizes = {lang: len(zstandard.ZstdCompressor(level=language_id.LEVEL, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
+            content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress(text.encode())) for lang, content in known.items()}
+        assert min(sizes, key=sizes.get) == langs[odd.index(text)]

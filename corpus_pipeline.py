@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardloom.llm import exact_dedup, mixing, packing, quality_classifier, simhash
-from boardloom.llm.common import read_documents, with_ids, written
+from boardloom.llm.common import read_documents, rows_with_keys, written
 from boardloom.llm.queries import LEAST_QUALITY, read_labels
 
 
@@ -23,13 +23,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document for each text, white space aside."""
-    return with_ids(docs, exact_dedup.exact_dedup(docs).filter("kept"))
+    return rows_with_keys(docs, exact_dedup.exact_dedup(docs).filter("kept"))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the smallest id, for each group of near duplicates."""
-    groups = simhash.simhash_groups(docs)
-    return with_ids(docs, groups.filter("doc_id <=> component_id"))
+    return rows_with_keys(docs, simhash.simhash_groups(docs).filter("kept"))
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -116,6 +116,32 @@ def skill_bridge(snap: DataFrame, matches: DataFrame) -> DataFrame:
                     F.lit(1).cast("int").alias("mention_count")))
 
 
+def skill_days(bridge: DataFrame) -> DataFrame:
+    """How often each skill is asked for on each day: ``snapshot_date, skill, mention_count``."""
+    return bridge.groupBy("snapshot_date", "skill").agg(F.sum("mention_count").alias("mention_count"))
+
+
+def posting_totals(bridge: DataFrame) -> DataFrame:
+    """``posting_key, skills``: each posting's skills with how often they are named over all days.
+
+    An array is at most as long as the taxonomy.
+    """
+    counts = bridge.groupBy("posting_key", "skill").agg(F.sum("mention_count").alias("mention_count"))
+    return counts.groupBy("posting_key").agg(F.collect_list(F.struct("skill", "mention_count")).alias("skills"))
+
+
+def added_totals(totals: Column) -> Column:
+    """One array of skill totals from an array of such arrays; a skill that several hold is added up."""
+    found = F.flatten(totals)
+
+    def total(skill: Column) -> Column:
+        same = F.filter(found, lambda f: f["skill"].eqNullSafe(skill))
+        count = F.aggregate(same, F.lit(0).cast("long"), lambda n, f: n + f["mention_count"])
+        return F.struct(skill.alias("skill"), count.alias("mention_count"))
+
+    return F.transform(F.array_distinct(F.transform(found, lambda f: f["skill"])), total)
+
+
 def fct_posting_skill(snapshots: DataFrame, payloads: DataFrame,
                       taxonomy: DataFrame | list[dict], as_of=None) -> DataFrame:
     """Skill bridge: one row per posting-day and skill found in its text.

@@ -427,6 +427,15 @@ def site_build(spark, folder):
     return site.build_site(spark, f"{work}/marts", f"{work}/data")
 
 
+def site_refresh(spark, folder, built_to=UPSERT_START):
+    """The site's data sets once days are added to a growing warehouse, from counts it keeps; rows per data set."""
+    warehouse = _growing(spark, folder, "site-refresh", built_to)
+    releases, later = warehouse.releases, F.col("snapshot_date") > F.lit(built_to)
+    added = growing.put_days(releases, releases.latest(), Store(spark, folder).snapshots.filter(later))
+    releases.commit(warehouse.refreshed(added))
+    return site.refresh_site(warehouse, f"{new_work_dir(spark, 'site')}/data")
+
+
 def top_skills(spark, folder, k=16):
     """The k skills with the most bridge rows over all days."""
     return reports.top_skills(_wh(spark, folder).fct_posting_skill, k)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardloom.session import new_work_dir
+from boardloom.session import new_work_dir, settings
 from boardloom.sources.tables import JSON_TIMESTAMP_FORMAT
 
 
@@ -30,13 +30,24 @@ def register_tables(spark: SparkSession, paths: dict[str, str], schema: str) ->
 
     The names last as long as the session's catalog does: beyond the session,
     and with a metastore beyond the application. The files stay where they are.
+    A name that exists moves to the new files in one step, so a reader always
+    finds it. Only if its columns have changed, or if the catalog lists its
+    partitions, is it dropped and made anew.
     """
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
     for name, path in paths.items():
-        spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
-        spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
-        if any(c.isPartition for c in spark.catalog.listColumns(f"{schema}.{name}")):
-            spark.catalog.recoverPartitions(f"{schema}.{name}")
+        table = f"{schema}.{name}"
+        columns = spark.read.parquet(path).dtypes
+        if spark.catalog.tableExists(table):
+            listed = spark.sql(f"DESCRIBE EXTENDED {table}").filter("col_name = 'Partition Provider' AND data_type = 'Catalog'")
+            if spark.table(table).dtypes == columns and listed.isEmpty():
+                quoted = path.replace("'", "\\'")
+                spark.sql(f"ALTER TABLE {table} SET LOCATION '{quoted}'")
+                continue
+            spark.sql(f"DROP TABLE {table}")
+        # Partitions listed in the catalog would keep their old places; without a list, they are found in the folder.
+        with settings(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+            spark.catalog.createTable(table, path=path, source="parquet")
 
 
 def publish_marts(spark: SparkSession, tables: dict[str, DataFrame], views: dict[str, DataFrame],

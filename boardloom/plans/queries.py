@@ -20,6 +20,7 @@ from boardloom.operators import skills as K
 from boardloom.plans import capture, growing, incremental, refresh, repair, site, warehouse as W
 from boardloom.session import new_work_dir
 from boardloom.sources import history, landing, store as S
+from boardloom.sources.buckets import BucketedStore
 from boardloom.sources.releases import Releases
 from boardloom.sources.sinks import write_table
 from boardloom.sources.tables import ENVELOPES, JSON_TIMESTAMP_FORMAT, Store, default_skills
@@ -157,6 +158,15 @@ def rehydrate(spark, folder):
     return _wh(spark, folder).raw
 
 
+def rehydrate_in_place(spark, folder, stored_to=UPSERT_START):
+    """Raw postings from a store in buckets that later days were added to; no text moves to its snapshot rows."""
+    st, path = Store(spark, folder), new_work_dir(spark, "buckets")
+    store = BucketedStore(spark, path.rsplit("/", 1)[-1].replace("-", "_"), path)
+    store.add(st.snapshots.filter(F.col("snapshot_date") <= F.lit(stored_to)), st.payloads)
+    store.add(st.snapshots, st.payloads)
+    return history.rehydrate(store.snapshots, store.payloads)
+
+
 def reconcile_store(spark, folder):
     """One row checking that every snapshot row finds exactly one payload version."""
     st = Store(spark, folder)

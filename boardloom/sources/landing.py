@@ -35,12 +35,14 @@ def is_json_object(text: Column) -> Column:
     """True when the whole text is one JSON object and nothing else.
 
     Parsers stop at the end of the first value. So the text is read as a field
-    of an object in which another field follows: only if the text is one whole
-    value does that field come to light.
+    of an object in which another field follows, which comes to light only if
+    no more than further fields stand after the first value. A list of the text
+    alone can't hold such fields, so both together leave one whole value.
     """
     read = F.from_json(F.concat(F.lit('{"text":'), text, F.lit(',"text ended":true}')),
                        "`text ended` boolean", _STRICT_JSON)
-    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & read["text ended"], F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & read["text ended"] & alone, F.lit(False))
 
 
 def pack_envelopes(responses: DataFrame, boards: DataFrame) -> DataFrame:

@@ -161,7 +161,8 @@ def test_capture_again_and_on_the_next_day(spark, tmp_path):
 
 def test_text_beyond_one_json_object_is_refused(spark):
     """Bodies and postings that are cut or padded, made up for the test."""
-    bad = ['{"id": 5} xyz', '{"id": 5}{"id": 6}', "{'id': 5}", '{"id": 5', '{"id": 5}}', "[5]", ""]
+    bad = ['{"id": 5} xyz', '{"id": 5}{"id": 6}', "{'id': 5}", '{"id": 5', '{"id": 5}}', "[5]", "",
+           '{"id": 5}, "id": 6', '{"id": 5},{"id": 6}', '{"id": 5}]', '{"id": 5},"text ended":true} xyz']
     good = ['{"id": 5}', ' {"id": 5, "title": "a }{ b"}\n']
     day = dt.date(2026, 3, 1)
     envelope = spark.createDataFrame([("Acme", "acme", "greenhouse", None, day, None, 9, bad + good)], ENVELOPES)

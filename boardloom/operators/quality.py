@@ -8,6 +8,7 @@ publishing the day.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,14 @@ from pyspark.sql import functions as F
 from boardloom.operators.classify import FAMILY_LABELS, SENIORITY_LADDER
 
 ACCEPTED_CONFIDENCE = ["high", "medium", "low"]
+#: Columns that hold no NULL, by table.
+REQUIRED = {
+    "skills": ["skill", "category", "pattern"],
+    "dim_company": ["company_token"],
+    "dim_posting": ["posting_key", "company_token", "title", "is_open", "first_seen_date"],
+    "fct_posting_snapshot": ["posting_key", "snapshot_date", "requisition_weight"],
+    "fct_posting_skill": ["posting_key", "skill"],
+}
 WEIGHT_TOLERANCE = 1e-6
 RESULT_COLUMNS = ["target", "column", "rule", "violations"]
 
@@ -71,28 +80,30 @@ def _row(target: str, column: str, rule: str, violations: DataFrame) -> DataFram
         "violations")
 
 
-def _not_null_rows(target: str, df: DataFrame, columns: list[str]) -> list[DataFrame]:
-    """All not-null counts of one table in one pass over it."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    stack = ", ".join(f"'{c}', `{c}`" for c in columns)
-    return [counts.select(F.expr(f"stack({len(columns)}, {stack}) as (column, violations)"))
-            .select(F.lit(target).alias("target"), "column", F.lit("not_null").alias("rule"),
-                    F.col("violations").cast("long"))]
-
-
-def check_columns(raw: DataFrame, skills: DataFrame, dim_company: DataFrame,
-                  dim_posting: DataFrame, snapshot_fact: DataFrame,
-                  skill_fact: DataFrame) -> DataFrame:
-    """Violation counts of the 28 declared column rules."""
-    parts: list[DataFrame] = []
-    parts += _not_null_rows("raw_postings", raw, ["posting_id", "snapshot_date", "payload"])
-    parts += _not_null_rows("skills", skills, ["skill", "category", "pattern"])
-    parts += _not_null_rows("dim_company", dim_company, ["company_token"])
-    parts += _not_null_rows("dim_posting", dim_posting,
-                            ["posting_key", "company_token", "title", "is_open", "first_seen_date"])
-    parts += _not_null_rows("fct_posting_snapshot", snapshot_fact,
-                            ["posting_key", "snapshot_date", "requisition_weight"])
-    parts += _not_null_rows("fct_posting_skill", skill_fact, ["posting_key", "skill"])
+def _not_null_rows(target: str, df: DataFrame, known: Mapping[str, int] | None) -> DataFrame:
+    """All not-null counts of one table: those ``known``, or else from one pass over it."""
+    columns = REQUIRED[target]
+    if known is None:
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        stack = ", ".join(f"'{c}', `{c}`" for c in columns)
+        counts = counts.select(F.expr(f"stack({len(columns)}, {stack}) as (column, violations)"))
+    else:
+        counts = df.sparkSession.createDataFrame([(c, known[c]) for c in columns], "column string, violations long")
+    return counts.select(F.lit(target).alias("target"), "column", F.lit("not_null").alias("rule"),
+                         F.col("violations").cast("long"))
+
+
+def check_columns(incomplete: Mapping[str, DataFrame], skills: DataFrame, marts: Mapping[str, DataFrame],
+                  nulls: Mapping[str, Mapping[str, int]] | None = None) -> DataFrame:
+    """Violation counts of the 28 declared column rules.
+
+    ``incomplete`` holds raw postings that lack a value, by its column, and
+    ``nulls`` the NULLs of marts in which they were counted on writing.
+    """
+    dim_company, dim_posting = marts["dim_company"], marts["dim_posting"]
+    snapshot_fact, skill_fact = marts["fct_posting_snapshot"], marts["fct_posting_skill"]
+    parts = [_row("raw_postings", column, "not_null", rows) for column, rows in incomplete.items()]
+    parts += [_not_null_rows(name, df, (nulls or {}).get(name)) for name, df in {"skills": skills, **marts}.items()]
     parts.append(_row("skills", "skill", "unique", unique(skills, "skill")))
     parts.append(_row("dim_company", "company_token", "unique", unique(dim_company, "company_token")))
     parts.append(_row("dim_posting", "posting_key", "unique", unique(dim_posting, "posting_key")))

@@ -355,7 +355,7 @@ def withdraw_days(spark, folder, days=(FAILED_DAY,)):
 
 def rebuild_as_of(spark, folder, as_of=AS_OF_DEFAULT):
     """The posting dimension of the warehouse as it was on a past day."""
-    built = W.write_marts(_wh(spark, folder, as_of), f"{new_work_dir(spark, 'as-of')}/{as_of}")
+    built, _ = W.write_marts(_wh(spark, folder, as_of), f"{new_work_dir(spark, 'as-of')}/{as_of}")
     return built["dim_posting"].select(*M.DIM_POSTING_COLUMNS)
 
 
@@ -369,7 +369,8 @@ def upsert_dim_posting(spark, folder, start=UPSERT_START):
 
 def check_columns(spark, folder):
     """Violation counts of the declared column rules."""
-    return _wh(spark, folder).check_columns()
+    wh = W.Warehouse.from_folder(spark, folder)
+    return wh.check_columns(*W.write_marts(wh, new_work_dir(spark, "checked")))
 
 
 def check_invariants(spark, folder):

@@ -49,9 +49,7 @@ def daily_refresh(warehouse: GrowingWarehouse, responses: DataFrame, boards: Dat
     built = {name: warehouse.mart(release, name) for name in MART_NAMES}
     snapshots, payloads = release.read(spark, "snapshots"), release.read(spark, "payloads")
 
-    raw = history.rehydrate_presence(snapshots, payloads)
-    columns = quality.check_columns(raw, taxonomy, built["dim_company"], built["dim_posting"],
-                                    built["fct_posting_snapshot"], built["fct_posting_skill"])
+    columns = quality.check_columns(history.incomplete_postings(snapshots, payloads), taxonomy, built)
     tables = quality.check_invariants(built["fct_posting_snapshot"], built["fct_posting_skill"]).select(
         F.when(F.col("rule") == "skill_grain", "fct_posting_skill").otherwise("fct_posting_snapshot").alias("target"),
         F.lit("").alias("column"), "rule", "violations")

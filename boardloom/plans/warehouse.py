@@ -24,6 +24,8 @@ VIEW_NAMES = ["stg_greenhouse__postings", "stg_ashby__postings", "int_postings__
 MART_PARTITIONS = {"fct_posting_snapshot": "snapshot_date", "fct_posting_skill": "snapshot_date"}
 #: The catalog schema in which published marts are found by name.
 MART_SCHEMA = "marts"
+#: NULLs by mart and column.
+NullCounts = dict[str, dict[str, int]]
 
 
 class Warehouse:
@@ -143,17 +145,17 @@ class Warehouse:
                 "stg_ashby__postings": self.stg_ashby,
                 "int_postings__unioned": self.enriched}
 
-    def check_columns(self) -> DataFrame:
-        raw = history.rehydrate_presence(self.snapshots, self.payloads, self.as_of)
-        return quality.check_columns(raw, self.taxonomy, self.dim_company, self.dim_posting,
-                                     self.fct_posting_snapshot, self.fct_posting_skill)
+    def check_columns(self, built: dict[str, DataFrame] | None = None, nulls: NullCounts | None = None) -> DataFrame:
+        """The column rules on these marts, or on those that ``write_marts`` has ``built``."""
+        incomplete = history.incomplete_postings(self.snapshots, self.payloads, self.as_of)
+        return quality.check_columns(incomplete, self.taxonomy, built or self.marts(), nulls)
 
     def check_invariants(self) -> DataFrame:
         return quality.check_invariants(self.fct_posting_snapshot, self.fct_posting_skill)
 
 
-def write_marts(wh: Warehouse, folder: str) -> dict[str, DataFrame]:
-    """Write the four marts under ``folder``; return them read back.
+def write_marts(wh: Warehouse, folder: str) -> tuple[dict[str, DataFrame], NullCounts]:
+    """Write the four marts under ``folder``; return them read back, and the NULLs in their required columns.
 
     Payload text is parsed, classified and matched once, into a table of
     versions. The enriched table without descriptions is written from it, and
@@ -173,13 +175,14 @@ def write_marts(wh: Warehouse, folder: str) -> dict[str, DataFrame]:
              "fct_posting_skill": skills.skill_bridge(wh.snap, matches)}
 
     def write(name: str, df: DataFrame):
-        def job() -> DataFrame:
+        def job() -> tuple[DataFrame, dict[str, int]]:
             path = f"{folder}/{name}"
-            write_table(df, path, MART_PARTITIONS.get(name))
-            return spark.read.parquet(path)
+            nulls = write_table(df, path, MART_PARTITIONS.get(name), quality.REQUIRED[name])
+            return spark.read.parquet(path), nulls
         return job
 
-    return run_all({name: write(name, df) for name, df in built.items()})
+    written = run_all({name: write(name, df) for name, df in built.items()})
+    return {name: df for name, (df, _) in written.items()}, {name: nulls for name, (_, nulls) in written.items()}
 
 
 def publish_build(spark: SparkSession, folder: str, wh: Warehouse, schema: str) -> None:
@@ -201,10 +204,8 @@ def build_warehouse(spark: SparkSession, snapshots: DataFrame, payloads: DataFra
     """
     rec = history.reconcile_store(snapshots, payloads).first()
     wh = Warehouse(snapshots, payloads, taxonomy)
-    built = write_marts(wh, f"{folder}/build")
-    raw = history.rehydrate_presence(snapshots, payloads)
-    cols = quality.check_columns(raw, taxonomy, built["dim_company"], built["dim_posting"],
-                                 built["fct_posting_snapshot"], built["fct_posting_skill"])
+    built, nulls = write_marts(wh, f"{folder}/build")
+    cols = wh.check_columns(built, nulls)
     inv = quality.check_invariants(built["fct_posting_snapshot"], built["fct_posting_skill"])
     failed = quality.failed_checks(cols, inv)
     counts = run_all({name: df.count for name, df in built.items()})

@@ -34,15 +34,15 @@ def rehydrate(snapshots: DataFrame, payloads: DataFrame, as_of=None) -> DataFram
     return snap.join(pay, VERSION_KEY, "inner").select(*RAW_POSTING_COLUMNS)
 
 
-def rehydrate_presence(snapshots: DataFrame, payloads: DataFrame, as_of=None) -> DataFrame:
-    """Raw postings with ``payload`` reduced to ``''`` (present) or NULL.
+def incomplete_postings(snapshots: DataFrame, payloads: DataFrame, as_of=None) -> dict[str, DataFrame]:
+    """The rows of ``rehydrate`` that lack a posting id, a date or a payload, by the column that is NULL.
 
-    Same rows as ``rehydrate``, for checks that only need to know whether
-    a payload is there: the text never travels through the join.
+    Each table is searched before the join. Parquet files say where they hold
+    a NULL, so text is read only where a payload is missing.
     """
-    marked = payloads.select(*VERSION_KEY, F.when(F.col("payload").isNotNull(), F.lit(""))
-                             .alias("payload"))
-    return rehydrate(snapshots, marked, as_of)
+    keys = payloads.withColumn("payload", F.lit(""))
+    found = {c: rehydrate(snapshots.filter(F.col(c).isNull()), keys, as_of) for c in ("posting_id", "snapshot_date")}
+    return found | {"payload": rehydrate(snapshots, payloads.filter(F.col("payload").isNull()), as_of)}
 
 
 def _payload_counts(payloads: DataFrame) -> DataFrame:

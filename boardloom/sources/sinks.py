@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boardloom.session import new_work_dir, settings
 from boardloom.sources.tables import JSON_TIMESTAMP_FORMAT
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a table as compressed Parquet, replacing what was there."""
-    writer = df.write.mode("overwrite").option("compression", "zstd")
+def write_table(df: DataFrame, path: str, partition_by: str | None = None,
+                required: Iterable[str] = ()) -> dict[str, int]:
+    """Write a table as compressed Parquet, replacing what was there.
+
+    Returns how many rows hold NULL in each of the ``required`` columns. They
+    are counted as they are written, after the last shuffle, so a lost
+    executor's rows count once and the table need not be read again.
+    """
     if partition_by:
         df = df.hint("rebalance", partition_by)
-        writer = df.write.mode("overwrite").option("compression", "zstd").partitionBy(partition_by)
-    writer.parquet(path)
+    nulls, counts = Observation(), [F.count_if(F.col(c).isNull()).alias(c) for c in required]
+    writer = (df.observe(nulls, *counts) if counts else df).write.mode("overwrite").option("compression", "zstd")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+    return nulls.get if counts else {}
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

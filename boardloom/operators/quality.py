@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,10 +46,10 @@ def unique(df: DataFrame, column: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1))
 
 
-def accepted_values(df: DataFrame, column: str, values: list[str]) -> DataFrame:
-    """Non-NULL values outside ``values`` (exact match), with ``rows``."""
+def accepted_values(df: DataFrame, column: str, values: list[str], *by: str) -> DataFrame:
+    """Non-NULL values outside ``values`` (exact match), with ``rows``; for each group if ``by`` is given."""
     return (df.filter(F.col(column).isNotNull() & ~F.col(column).isin(*values))
-            .groupBy(column).agg(F.count(F.lit(1)).alias("rows")))
+            .groupBy(column, *by).agg(F.count(F.lit(1)).alias("rows")))
 
 
 def relationships(child: DataFrame, column: str, parent: DataFrame,
@@ -74,6 +75,61 @@ def requisition_weights(snapshot_fact: DataFrame) -> DataFrame:
 
 # ---- counted rule sets ----
 
+class Rule(NamedTuple):
+    """A rule and the rows or groups that break it."""
+
+    target: str
+    column: str
+    rule: str
+    violations: DataFrame
+
+
+def _fact_columns(marts: Mapping[str, DataFrame], skills: DataFrame, *by: str) -> list[Rule]:
+    """The column rules of the daily facts, apart from NULLs."""
+    snapshot_fact, skill_fact, dim_posting = (marts[n] for n in ("fct_posting_snapshot", "fct_posting_skill", "dim_posting"))
+    return [
+        Rule("fct_posting_skill", "match_confidence", "accepted_values",
+             accepted_values(skill_fact, "match_confidence", ACCEPTED_CONFIDENCE, *by)),
+        Rule("fct_posting_snapshot", "posting_key", "relationships",
+             relationships(snapshot_fact, "posting_key", dim_posting)),
+        Rule("fct_posting_skill", "posting_key", "relationships", relationships(skill_fact, "posting_key", dim_posting)),
+        Rule("fct_posting_skill", "skill", "relationships", relationships(skill_fact, "skill", skills)),
+    ]
+
+
+def fact_rules(marts: Mapping[str, DataFrame], skills: DataFrame) -> list[Rule]:
+    """Every rule of the daily facts, with what breaks it by ``snapshot_date``."""
+    snapshot_fact, skill_fact = marts["fct_posting_snapshot"], marts["fct_posting_skill"]
+    return [
+        *[Rule(name, column, "not_null", not_null(marts[name], column))
+          for name in ("fct_posting_snapshot", "fct_posting_skill") for column in REQUIRED[name]],
+        *_fact_columns(marts, skills, "snapshot_date"),
+        Rule("fct_posting_snapshot", "", "posting_grain", grain(snapshot_fact, ["posting_key", "snapshot_date"])),
+        Rule("fct_posting_skill", "", "skill_grain", grain(skill_fact, ["posting_key", "skill", "snapshot_date"])),
+        Rule("fct_posting_snapshot", "", "requisition_weight_sum", requisition_weights(snapshot_fact)),
+    ]
+
+
+def findings(rules: list[Rule]) -> DataFrame:
+    """How often each rule is broken on each day; days that keep a rule have no row.
+
+    ``value`` names a value that is not accepted, since several days may hold the same one.
+    """
+    found = [r.violations.select(
+        "snapshot_date", F.lit(r.target).alias("target"), F.lit(r.column).alias("column"), F.lit(r.rule).alias("rule"),
+        (F.col(r.column) if r.rule == "accepted_values" else F.lit(None)).cast("string").alias("value")) for r in rules]
+    return (reduce(DataFrame.unionByName, found).groupBy("snapshot_date", "target", "column", "rule", "value")
+            .agg(F.count(F.lit(1)).alias("violations")))
+
+
+def total_findings(rules: list[Rule], found: DataFrame) -> DataFrame:
+    """One row for each rule, with its violations on all days together."""
+    names = found.sparkSession.createDataFrame([r[:3] for r in rules], "target string, column string, rule string")
+    totals = found.groupBy("target", "column", "rule").agg(
+        F.when(F.col("rule") == "accepted_values", F.count_distinct("value")).otherwise(F.sum("violations")).alias("violations"))
+    return names.join(totals, ["target", "column", "rule"], "left").fillna(0, ["violations"]).select(*RESULT_COLUMNS)
+
+
 def _row(target: str, column: str, rule: str, violations: DataFrame) -> DataFrame:
     return violations.agg(F.count(F.lit(1)).alias("violations")).select(
         F.lit(target).alias("target"), F.lit(column).alias("column"), F.lit(rule).alias("rule"),
@@ -100,10 +156,18 @@ def check_columns(incomplete: Mapping[str, DataFrame], skills: DataFrame, marts:
     ``incomplete`` holds raw postings that lack a value, by its column, and
     ``nulls`` the NULLs of marts in which they were counted on writing.
     """
+    facts = [_not_null_rows(name, marts[name], (nulls or {}).get(name)) for name in ("fct_posting_snapshot", "fct_posting_skill")]
+    facts += [_row(*rule) for rule in _fact_columns(marts, skills)]
+    return reduce(DataFrame.unionByName, facts, check_dimensions(incomplete, skills, marts, nulls))
+
+
+def check_dimensions(incomplete: Mapping[str, DataFrame], skills: DataFrame, marts: Mapping[str, DataFrame],
+                     nulls: Mapping[str, Mapping[str, int]] | None = None) -> DataFrame:
+    """The column rules that ``check_columns`` has for tables other than the daily facts."""
     dim_company, dim_posting = marts["dim_company"], marts["dim_posting"]
-    snapshot_fact, skill_fact = marts["fct_posting_snapshot"], marts["fct_posting_skill"]
     parts = [_row("raw_postings", column, "not_null", rows) for column, rows in incomplete.items()]
-    parts += [_not_null_rows(name, df, (nulls or {}).get(name)) for name, df in {"skills": skills, **marts}.items()]
+    parts += [_not_null_rows(name, df, (nulls or {}).get(name)) for name, df in
+              {"skills": skills, "dim_company": dim_company, "dim_posting": dim_posting}.items()]
     parts.append(_row("skills", "skill", "unique", unique(skills, "skill")))
     parts.append(_row("dim_company", "company_token", "unique", unique(dim_company, "company_token")))
     parts.append(_row("dim_posting", "posting_key", "unique", unique(dim_posting, "posting_key")))
@@ -113,16 +177,8 @@ def check_columns(incomplete: Mapping[str, DataFrame], skills: DataFrame, marts:
                       accepted_values(dim_posting, "job_family", FAMILY_LABELS)))
     parts.append(_row("dim_posting", "seniority_band", "accepted_values",
                       accepted_values(dim_posting, "seniority_band", SENIORITY_LADDER)))
-    parts.append(_row("fct_posting_skill", "match_confidence", "accepted_values",
-                      accepted_values(skill_fact, "match_confidence", ACCEPTED_CONFIDENCE)))
     parts.append(_row("dim_posting", "company_token", "relationships",
                       relationships(dim_posting, "company_token", dim_company)))
-    parts.append(_row("fct_posting_snapshot", "posting_key", "relationships",
-                      relationships(snapshot_fact, "posting_key", dim_posting)))
-    parts.append(_row("fct_posting_skill", "posting_key", "relationships",
-                      relationships(skill_fact, "posting_key", dim_posting)))
-    parts.append(_row("fct_posting_skill", "skill", "relationships",
-                      relationships(skill_fact, "skill", skills)))
     return reduce(DataFrame.unionByName, parts).select(*RESULT_COLUMNS)
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardloom.operators import quality
+from boardloom.plans.day_checks import checked_days
 from boardloom.plans.growing import GrowingWarehouse, put_days, put_payloads
-from boardloom.plans.warehouse import MART_NAMES
 from boardloom.sources import history
 from boardloom.sources.landing import explode_postings, pack_envelopes, read_envelopes, write_envelopes
 from boardloom.sources.sinks import stored
@@ -46,20 +46,18 @@ def daily_refresh(warehouse: GrowingWarehouse, responses: DataFrame, boards: Dat
 
     release = put_payloads(releases, release, unstored_payloads(observations, release.read(spark, "payloads")))
     release = warehouse.refreshed(put_days(releases, release, observations, days - with_rows))
-    built = {name: warehouse.mart(release, name) for name in MART_NAMES}
+    built = {name: warehouse.mart(release, name) for name in ("dim_posting", "dim_company")}
     snapshots, payloads = release.read(spark, "snapshots"), release.read(spark, "payloads")
 
-    columns = quality.check_columns(history.incomplete_postings(snapshots, payloads), taxonomy, built)
-    tables = quality.check_invariants(built["fct_posting_snapshot"], built["fct_posting_skill"]).select(
-        F.when(F.col("rule") == "skill_grain", "fct_posting_skill").otherwise("fct_posting_snapshot").alias("target"),
-        F.lit("").alias("column"), "rule", "violations")
+    others = quality.check_dimensions(history.incomplete_postings(snapshots, payloads), taxonomy, built)
+    release, facts = checked_days(warehouse, release, taxonomy)
     unsound = history.reconcile_store(snapshots, payloads).select(
         F.lit("store").alias("target"), F.lit("").alias("column"), F.lit("reconciled").alias("rule"),
         (F.col("orphan_rows") + F.col("duplicate_pairs")).alias("violations"))
     missed = failed_days(responses, fetched, boards).agg(F.count(F.lit(1)).alias("violations")).select(
         F.lit("responses").alias("target"), F.lit("").alias("column"), F.lit("majority_failed").alias("rule"),
         "violations")
-    results = stored(columns.unionByName(tables).unionByName(unsound).unionByName(missed), "test-results")
+    results = stored(others.unionByName(facts).unionByName(unsound).unionByName(missed), "test-results")
 
     passed = results.filter("violations > 0").isEmpty()
     if passed:

@@ -48,6 +48,12 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, name_glob:
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """The table ``folder/name.parquet`` as a stream, be it one file or a folder of files."""
+    # A stream takes a plain path for a folder; a pattern, as in the braces, may also find a file.
+    return file_stream(spark, f"{folder.rstrip('/')}/{{{name}.parquet}}", schema)
+
+
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
@@ -124,7 +130,7 @@ def open_postings_by_company(spark: SparkSession, work: str) -> DataFrame:
 
 
 def snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return file_stream(spark, folder, SNAPSHOTS, "snapshots.parquet")
+    return table_stream(spark, folder, "snapshots", SNAPSHOTS)
 
 
 def envelope_stream(spark: SparkSession, folder: str) -> DataFrame:

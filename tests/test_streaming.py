@@ -61,3 +61,18 @@ def test_envelope_stream_persists_exactly_once(spark):
     streamed = streams.streamed_snapshot_rows(spark, store, work)
     assert streamed.count() == 9
     assert spark.read.parquet(f"{store}/payloads").count() == 6
+
+
+def test_tables_stream_from_one_file_or_a_folder_of_files(spark, tmp_path):
+    snaps, _, _ = T.frames(spark)
+    envelopes = spark.createDataFrame(T.envelope_rows(), ENVELOPES)
+    single, many = tmp_path / "single", tmp_path / "many"
+    for name, rows in {"snapshots": snaps, "envelopes": envelopes}.items():
+        rows.repartition(3).write.parquet(str(many / f"{name}.parquet"))
+        rows.coalesce(1).write.parquet(str(tmp_path / name))
+        single.mkdir(exist_ok=True)
+        next((tmp_path / name).glob("*.parquet")).rename(single / f"{name}.parquet")
+    for folder in (single, many):
+        work = scratch(spark, "counts")
+        streams.count_snapshot_stream(spark, streams.snapshot_stream(spark, str(folder)), work)
+        assert streams.open_postings_by_company(spark, work).agg(F.sum("listings")).first()[0] == snaps.count()

@@ -37,14 +37,11 @@ def _read_log(spark: SparkSession, log: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(log)
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, name_glob: str | None = None,
-                files_per_batch: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream, with a fixed schema."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(folder)
 
 
@@ -134,7 +131,7 @@ def snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def envelope_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return file_stream(spark, folder, ENVELOPES, "envelopes.parquet")
+    return table_stream(spark, folder, "envelopes", ENVELOPES)
 
 
 def alert_stream(spark: SparkSession, envelopes: DataFrame, snapshots: DataFrame, families: list[str],

@@ -73,6 +73,8 @@ def test_tables_stream_from_one_file_or_a_folder_of_files(spark, tmp_path):
         single.mkdir(exist_ok=True)
         next((tmp_path / name).glob("*.parquet")).rename(single / f"{name}.parquet")
     for folder in (single, many):
-        work = scratch(spark, "counts")
+        work, store = scratch(spark, "counts"), scratch(spark, "persisted")
         streams.count_snapshot_stream(spark, streams.snapshot_stream(spark, str(folder)), work)
         assert streams.open_postings_by_company(spark, work).agg(F.sum("listings")).first()[0] == snaps.count()
+        streams.persist_envelope_stream(spark, streams.envelope_stream(spark, str(folder)), store, store)
+        assert sorted(streams.streamed_snapshot_rows(spark, store, store).collect()) == sorted(snaps.collect())

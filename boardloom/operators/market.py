@@ -100,11 +100,12 @@ def compare_taxonomies(snap: DataFrame, payloads: DataFrame, default: DataFrame,
 
     Each text is read once for both. Rows of one skill act as one.
     """
-    def names(text: Column, taxonomy: DataFrame) -> Column:
-        return F.array_distinct(F.transform(skills_in(text, load_taxonomy(taxonomy)), lambda s: s["skill"]))
+    def names(taxonomy: DataFrame) -> Column:
+        return F.array_distinct(F.transform(skills_in(F.col("_text"), load_taxonomy(taxonomy)), lambda s: s["skill"]))
 
-    text = fold_case("description_text")
-    versions = payload_versions(payloads).select(*VERSION_KEYS, names(text, default).alias("a"), names(text, given).alias("b"))
+    # Lower-cased in a step of its own, or else each pattern would do it again.
+    texts = payload_versions(payloads).select(*VERSION_KEYS, fold_case("description_text").alias("_text"))
+    versions = texts.select(*VERSION_KEYS, names(default).alias("a"), names(given).alias("b"))
     versions = versions.select(*VERSION_KEYS, "a", "b", F.explode(F.array_union("a", "b")).alias("skill")).select(
         *VERSION_KEYS, "skill", F.array_contains("a", F.col("skill")).alias("by_default"),
         F.array_contains("b", F.col("skill")).alias("by_given"))

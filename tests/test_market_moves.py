@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from boardloom.functions.text import fold_case
 from boardloom.operators import market
+from boardloom.operators.normalize import keyed_snapshots
 from boardloom.operators.skills import match_skills, tag_skills
 from boardloom.plans import queries as Q
 from boardloom.plans.warehouse import Warehouse
@@ -140,6 +142,16 @@ def test_compare_taxonomies(spark, path, enriched):
     assert {r[0]: tuple(r)[1:] for r in Q.compare_taxonomies(spark, path).collect()} == want
 
 
+def test_texts_are_lower_cased_once_for_all_patterns(spark):
+    snaps, pays, taxonomy = T.frames(spark)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    step = plan(pays.select(fold_case("payload")))
+    folding = re.search(r"lower\(|translate\(|replace\(", step).group()
+    compared = plan(market.compare_taxonomies(keyed_snapshots(snaps), pays, taxonomy, taxonomy))
+    # Titles and places are lower-cased, too, but no text once for each of the patterns.
+    assert compared.count(folding) < 6 * step.count(folding)
+
+
 def test_board_health(spark, path):
     st = Store(spark, path)
     jobs, last = defaultdict(list), {}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boardloom.functions.text import fold_case
 from boardloom.operators.normalize import VERSION_KEYS, payload_versions, role_key, staging_key
 from boardloom.operators.skills import load_taxonomy, skills_in, tagged_versions
+from boardloom.sources.sinks import stored
 
 DATA_FAMILIES = ["analytics", "analytics engineering", "data engineering", "data science", "ml engineering", "research"]
 #: Letters, marks, numbers, + and #, as in "c++" and "c#".
@@ -48,11 +49,13 @@ def market_shift(snap: DataFrame, payloads: DataFrame, taxonomy: DataFrame | lis
 
     ``snap`` holds ``keyed_snapshots``. Only companies with postings on both
     days count, and a role counts once for each value that any of its postings
-    holds.
+    holds. What the payload versions of both days say is written first, so
+    their text is read once for all the counts.
     """
     snap = snap.filter(F.col("snapshot_date").isin(before, after))
-    versions = tagged_versions(payloads.join(snap.select("posting_key", "payload_hash"), ["posting_key", "payload_hash"],
-                                             "left_semi"), taxonomy)
+    texts = payloads.join(snap.select("posting_key", "payload_hash"), ["posting_key", "payload_hash"], "left_semi")
+    versions = stored(tagged_versions(texts, taxonomy).select(*VERSION_KEYS, "title_norm", "job_family", "seniority_band", "skills"),
+                      "versions-of-two-days")
     values = [F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in ("job_family", "seniority_band")]
     named = F.transform("skills", lambda s: F.struct(F.lit("skill").alias("measure"), s["skill"].alias("value")))
     listed = snap.join(versions, VERSION_KEYS).select(

@@ -152,6 +152,12 @@ def test_texts_are_lower_cased_once_for_all_patterns(spark):
     assert compared.count(folding) < 6 * step.count(folding)
 
 
+def test_market_shift_reads_texts_once_for_all_counts(spark):
+    snaps, pays, taxonomy = T.frames(spark)
+    shift = market.market_shift(keyed_snapshots(snaps), pays, taxonomy, T.DAYS[0], T.DAYS[2])
+    assert "json_tuple" not in shift._jdf.queryExecution().optimizedPlan().toString()  # they have been read by then
+
+
 def test_board_health(spark, path):
     st = Store(spark, path)
     jobs, last = defaultdict(list), {}

@@ -40,7 +40,8 @@ def repair_store(snapshots: DataFrame, payloads: DataFrame, envelopes: DataFrame
 
     repaired = read_store_snapshots(spark, f"{folder}/store"), read_store_payloads(spark, f"{folder}/store")
     require_reconciled(*repaired)
-    write_table(rehydrate(*repaired), f"{folder}/raw_postings", "snapshot_date")
+    # Divided as the join leaves them; by day, a text would be moved again for each day that lists it.
+    write_table(rehydrate(*repaired), f"{folder}/raw_postings")
     loaded = (spark.read.parquet(f"{folder}/raw_postings").groupBy("snapshot_date")
               .agg(F.count(F.lit(1)).alias("loaded")))
     return (rows.groupBy("snapshot_date").agg(

@@ -66,6 +66,23 @@ def grain(df: DataFrame, keys: list[str]) -> DataFrame:
             .filter(F.col("rows") > 1))
 
 
+def skill_grain(skill_fact: DataFrame) -> DataFrame:
+    """``grain`` of the skill bridge by posting, skill and day.
+
+    The skills of a posting-day are gathered before the shuffle, so its key is
+    moved once and not once per skill. Rows without a posting could fill a day,
+    so they are grouped skill by skill.
+    """
+    keys = ["posting_key", "skill", "snapshot_date"]
+    named = skill_fact.filter(F.col("posting_key").isNotNull()).groupBy("posting_key", "snapshot_date").agg(
+        F.collect_list(F.struct("skill")).alias("_named"))
+    counts = F.transform(F.array_distinct("_named"), lambda n: F.struct(
+        n["skill"].alias("skill"), F.size(F.filter("_named", lambda m: m["skill"].eqNullSafe(n["skill"]))).cast("long").alias("rows")))
+    repeated = (named.filter(F.size(F.array_distinct("_named")) < F.size("_named"))
+                .select("posting_key", "snapshot_date", F.inline(counts)).filter("rows > 1").select(*keys, "rows"))
+    return repeated.unionByName(grain(skill_fact.filter(F.col("posting_key").isNull()), keys))
+
+
 def requisition_weights(snapshot_fact: DataFrame) -> DataFrame:
     """(day, role) groups whose weights do not sum to one."""
     return (snapshot_fact.groupBy("snapshot_date", "requisition_key")
@@ -105,7 +122,7 @@ def fact_rules(marts: Mapping[str, DataFrame], skills: DataFrame) -> list[Rule]:
           for name in ("fct_posting_snapshot", "fct_posting_skill") for column in REQUIRED[name]],
         *_fact_columns(marts, skills, "snapshot_date"),
         Rule("fct_posting_snapshot", "", "posting_grain", grain(snapshot_fact, ["posting_key", "snapshot_date"])),
-        Rule("fct_posting_skill", "", "skill_grain", grain(skill_fact, ["posting_key", "skill", "snapshot_date"])),
+        Rule("fct_posting_skill", "", "skill_grain", skill_grain(skill_fact)),
         Rule("fct_posting_snapshot", "", "requisition_weight_sum", requisition_weights(snapshot_fact)),
     ]
 

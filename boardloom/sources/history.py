@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from boardloom.sources.sinks import stored
 from boardloom.sources.tables import PAYLOAD_COLUMNS, SNAPSHOT_COLUMNS
 
 RAW_POSTING_COLUMNS = ["snapshot_date", "fetched_at", "ats", "company_name", "company_token",
@@ -38,11 +39,13 @@ def incomplete_postings(snapshots: DataFrame, payloads: DataFrame, as_of=None) -
     """The rows of ``rehydrate`` that lack a posting id, a date or a payload, by the column that is NULL.
 
     Each table is searched before the join. Parquet files say where they hold
-    a NULL, so text is read only where a payload is missing.
+    a NULL, so text is read only where a payload is missing. Versions without
+    one are written apart first: they are few, and snapshot rows stay in place.
     """
+    missing = stored(payloads.filter(F.col("payload").isNull()), "missing-payloads")
     keys = payloads.withColumn("payload", F.lit(""))
     found = {c: rehydrate(snapshots.filter(F.col(c).isNull()), keys, as_of) for c in ("posting_id", "snapshot_date")}
-    return found | {"payload": rehydrate(snapshots, payloads.filter(F.col("payload").isNull()), as_of)}
+    return found | {"payload": rehydrate(snapshots, missing, as_of)}
 
 
 def _payload_counts(payloads: DataFrame) -> DataFrame:

@@ -39,13 +39,15 @@ def incomplete_postings(snapshots: DataFrame, payloads: DataFrame, as_of=None) -
     """The rows of ``rehydrate`` that lack a posting id, a date or a payload, by the column that is NULL.
 
     Each table is searched before the join. Parquet files say where they hold
-    a NULL, so text is read only where a payload is missing. Versions without
-    one are written apart first: they are few, and snapshot rows stay in place.
+    a NULL, so text is read only where a payload is missing. The keys of such
+    versions are written apart first: they are few, so the snapshot rows that
+    name them are found in place and only those are joined.
     """
-    missing = stored(payloads.filter(F.col("payload").isNull()), "missing-payloads")
+    missing = payloads.filter(F.col("payload").isNull())
+    named = snapshots.join(stored(missing.select(*VERSION_KEY), "missing-payloads"), VERSION_KEY, "left_semi")
     keys = payloads.withColumn("payload", F.lit(""))
     found = {c: rehydrate(snapshots.filter(F.col(c).isNull()), keys, as_of) for c in ("posting_id", "snapshot_date")}
-    return found | {"payload": rehydrate(snapshots, missing, as_of)}
+    return found | {"payload": rehydrate(named, missing, as_of)}
 
 
 def _payload_counts(payloads: DataFrame) -> DataFrame:
